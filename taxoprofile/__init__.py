@@ -8,3 +8,14 @@ validation results and pivot labels.
 """
 
 __all__ = ["session", "tables"]
+
+import sys as _sys
+
+try:
+    # Ship the library's own functions to Python workers by value, so executors need
+    # only PySpark, NumPy and PyArrow installed, not this package.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError):  # pragma: no cover - older PySpark
+    pass

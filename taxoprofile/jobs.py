@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import merge, qc, ranks, runs
+from .functions.minimizer import MinimizerParams
+from .operators import classify, kmers, library, merge, qc, ranks, runs
+from .operators import lineage as lineage_ops
+from .plans.reference import Reference
 from .sources import fastq, reports
 from .tables import Tables
 from .functions import naming
@@ -161,3 +164,135 @@ def resume_batch(spark: SparkSession, folder: str) -> DataFrame:
 def notes_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Processed and failed totals of the stored status log."""
     return runs.notes_summary(Tables(spark, folder).run_notes)
+
+
+# ---------------------------------------------------------------- taxonomy and library
+
+def read_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxonomy nodes with their scientific names."""
+    return Reference(spark, folder).taxonomy
+
+
+def taxon_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Path, depth, preorder and rank code of every taxon."""
+    return Reference(spark, folder).lineage
+
+
+def read_accession_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Accession-to-taxon map, one row per accession version."""
+    return Reference(spark, folder).accession_map
+
+
+def read_fasta(spark: SparkSession, folder: str) -> DataFrame:
+    """One clean row per genome sequence of accepted files."""
+    return Reference(spark, folder).fasta
+
+
+def build_genomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows of each build's genomes; builds with unknown genomes give none."""
+    ref = Reference(spark, folder)
+    return library.build_genomes(ref.builds, ref.catalog)
+
+
+def rejected_builds(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds that cannot be built, with unknown genomes and broken rules."""
+    ref = Reference(spark, folder)
+    return library.rejected_builds(ref.builds, ref.catalog)
+
+
+def needed_genomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct genomes any build lists."""
+    ref = Reference(spark, folder)
+    return library.needed_genomes(ref.builds, ref.catalog)
+
+
+def taxon_lca(spark: SparkSession, folder: str) -> DataFrame:
+    """LCA of the catalog taxa of each build without unknown genomes."""
+    ref = Reference(spark, folder)
+    taxa = library.build_genomes(ref.builds, ref.catalog).select("build", "tax_id")
+    return lineage_ops.lca(taxa, ["build"], ref.lineage)
+
+
+def tag_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog genomes' sequences with tagged headers."""
+    return Reference(spark, folder).tagged
+
+
+def library_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, sequences and bases per tagged genome."""
+    return library.library_counts(Reference(spark, folder).tagged)
+
+
+def resolve_sequence_taxa(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxon of each genome sequence from its tag or the accession map."""
+    ref = Reference(spark, folder)
+    res = library.resolve_sequence_taxa(ref.fasta, ref.accession_map, ref.t.tax_nodes)
+    return res.select("file", "record_no", "seq_id", "tax_id", "source")
+
+
+def unresolved_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Genome sequences whose taxon cannot be resolved."""
+    ref = Reference(spark, folder)
+    res = library.resolve_sequence_taxa(ref.fasta, ref.accession_map, ref.t.tax_nodes)
+    return res.filter(F.col("source") == "none").select("genome", "file", "record_no", "seq_id", "map_taxid")
+
+
+def add_to_library(spark: SparkSession, folder: str, existing_build: str = "core4_k30", requested_build: str = "panel_all_k30") -> DataFrame:
+    """Existing library of one build extended with the genomes another build needs."""
+    ref = Reference(spark, folder)
+    genomes = library.build_genomes(ref.builds, ref.catalog)
+    tagged = ref.tagged.select("genome", "file", "record_no", "tax_id")
+    existing = tagged.join(genomes.filter(F.col("build") == existing_build).select("genome"), "genome", "left_semi")
+    requested = genomes.filter(F.col("build") == requested_build).select("genome")
+    return library.add_to_library(existing, tagged, requested)
+
+
+def sequence_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Nucleotide lookup table per genome keyed by sequence id."""
+    ref = Reference(spark, folder)
+    table, _failed = library.sequence_catalog(ref.fasta, ref.catalog)
+    return table
+
+
+def spaced_minimizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical spaced minimizer of every k-mer of every genome sequence."""
+    return kmers.spaced_minimizers(Reference(spark, folder).fasta, MinimizerParams())
+
+
+def build_minimizer_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimizer index of every valid build."""
+    return Reference(spark, folder).index()
+
+
+# ---------------------------------------------------------------- classification
+
+def _read_hits(spark: SparkSession, folder: str, build: str):
+    ref = Reference(spark, folder)
+    params, _ = ref.params_of(build)
+    reads = read_fastq(spark, folder)
+    return ref, classify.read_hits(reads, ref.build_index(build), params)
+
+
+def lookup_minimizers(spark: SparkSession, folder: str, build: str = "panel_all_k30") -> DataFrame:
+    """Index taxon of every k-mer of every valid read."""
+    _, hits = _read_hits(spark, folder, build)
+    return classify.lookup_minimizers(hits)
+
+
+def classify_reads(spark: SparkSession, folder: str, build: str = "panel_all_k30", min_hit_groups: int = 2) -> DataFrame:
+    """Best-scoring taxon of every valid read, or unclassified."""
+    ref, hits = _read_hits(spark, folder, build)
+    return classify.classify(hits, ref.lineage, min_hit_groups)
+
+
+def hit_runs(spark: SparkSession, folder: str, build: str = "panel_all_k30") -> DataFrame:
+    """Run-length text of each read's k-mer hits."""
+    _, hits = _read_hits(spark, folder, build)
+    return classify.hit_runs(hits)
+
+
+def read_table_text(spark: SparkSession, folder: str, build: str = "panel_all_k30", min_hit_groups: int = 2) -> DataFrame:
+    """Per-read classifier output lines."""
+    ref, hits = _read_hits(spark, folder, build)
+    hits = hits.cache()
+    return classify.read_table_text(classify.classify(hits, ref.lineage, min_hit_groups), classify.hit_runs(hits))

@@ -48,3 +48,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the checkpoint folder so later plans start from stored rows."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Largest row count a lookup table may have to be broadcast to every executor.
+BROADCAST_MAX_ROWS = 5_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast hint for ``df`` only when its counted size is within ``max_rows``.
+
+    Use it on materialized (checkpointed or cached) tables so the count is cheap; larger
+    tables are left to a shuffle join, where adaptive execution handles skew.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= max_rows else df
