@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.minimizer import MinimizerParams
-from .operators import classify, kmers, library, merge, qc, ranks, runs
+from .operators import abundance, classify, kmers, library, merge, qc, ranks, report, runs
 from .operators import lineage as lineage_ops
 from .plans.reference import Reference
 from .sources import fastq, reports
@@ -296,3 +296,62 @@ def read_table_text(spark: SparkSession, folder: str, build: str = "panel_all_k3
     ref, hits = _read_hits(spark, folder, build)
     hits = hits.cache()
     return classify.read_table_text(classify.classify(hits, ref.lineage, min_hit_groups), classify.hit_runs(hits))
+
+
+# ---------------------------------------------------------------- clade reports
+
+def _classified(spark: SparkSession, folder: str, build: str = "panel_all_k30", min_hit_groups: int = 2):
+    ref, hits = _read_hits(spark, folder, build)
+    return ref, classify.classify(hits, ref.lineage, min_hit_groups)
+
+
+def clade_report(spark: SparkSession, folder: str, build: str = "panel_all_k30") -> DataFrame:
+    """Direct and clade read counts and percentage per taxon and sample."""
+    ref, classified = _classified(spark, folder, build)
+    return report.clade_report(classified, ref.lineage)
+
+
+def order_report(spark: SparkSession, folder: str, build: str = "panel_all_k30") -> DataFrame:
+    """Line order of each sample's clade report."""
+    ref, classified = _classified(spark, folder, build)
+    rep = report.clade_report(classified, ref.lineage).cache()
+    return report.order_report(rep, ref.lineage)
+
+
+def write_classification(spark: SparkSession, folder: str, build: str = "panel_all_k30") -> DataFrame:
+    """Per-sample clade report text lines in the classifier's indented layout."""
+    ref, classified = _classified(spark, folder, build)
+    rep = report.clade_report(classified, ref.lineage).cache()
+    return report.report_text(rep, report.order_report(rep, ref.lineage), ref.lineage)
+
+
+# ---------------------------------------------------------------- read model and abundance
+
+def read_distribution_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Where read-length windows of each genome taxon get classified, per valid build."""
+    return Reference(spark, folder).model()
+
+
+def _estimate(ref: Reference, rep: DataFrame, build: str, ranks_: tuple[str, ...], threshold: int) -> DataFrame:
+    model = ref.model([build]).drop("build", "read_length")
+    return abundance.estimate_abundance(rep, model, ref.lineage, ranks_, threshold)
+
+
+def estimate_abundance(spark: SparkSession, folder: str, build: str = "panel_all_k30", threshold: int = 10,
+                       ranks_: tuple[str, ...] = ranks.DEFAULT_RANKS) -> DataFrame:
+    """Abundance per sample, rank and kept taxon from classified reads."""
+    ref, classified = _classified(spark, folder, build)
+    rep = report.clade_report(classified, ref.lineage).cache()
+    counts = ranks.classified_read_counts(rep.withColumn("line_no", F.lit(0)))
+    rep = rep.join(counts.filter("proceed").select("sample_id"), "sample_id", "left_semi")
+    return _estimate(ref, rep, build, ranks_, threshold)
+
+
+def reestimate_from_reports(spark: SparkSession, folder: str, build: str = "panel_all_k30", threshold: int = 10,
+                            ranks_: tuple[str, ...] = ranks.DEFAULT_RANKS) -> DataFrame:
+    """Abundance re-estimated from stored clade reports with a build's read model."""
+    ref = Reference(spark, folder)
+    rep = read_report(spark, folder)
+    proceed = ranks.classified_read_counts(rep).filter("proceed").select("sample_id")
+    rep = rep.join(proceed, "sample_id", "left_semi")
+    return _estimate(ref, rep, build, ranks_, threshold)

@@ -70,7 +70,8 @@ def winner(items: Column) -> Column:
 
 def classify(hits: DataFrame, lineage: DataFrame, min_hit_groups: int = 2) -> DataFrame:
     """``sample_id, file, record_no, read_id, status, tax_id, length`` for every read."""
-    per_taxon = hits.groupBy(*READ_KEY, "sample_id", "read_id", "length", "tax_id").agg(
+    # One exchange on the read key serves both per-read aggregates below.
+    per_taxon = hits.repartition(*READ_KEY).groupBy(*READ_KEY, "sample_id", "read_id", "length", "tax_id").agg(
         F.sum("n").alias("hits"),
         F.sum((F.col("new_group") & (F.col("tax_id") > 0)).cast("int")).alias("groups"),
     )

@@ -23,7 +23,7 @@ def index_params(valid: DataFrame) -> list[MinimizerParams]:
 
 
 def library_minimizers(library: DataFrame, membership: DataFrame, params: MinimizerParams) -> DataFrame:
-    """``build, genome, file, record_no, tax_id, start, n, minimizer`` for the builds using ``params``.
+    """``build, genome, file, record_no, tax_id, length, start, n, minimizer`` for the builds using ``params``.
 
     ``library`` holds ``genome, file, record_no, tax_id, sequence``; ``membership`` holds
     ``build, genome, k, l, s``.  Each sequence is scanned once however many builds use it.
@@ -32,9 +32,11 @@ def library_minimizers(library: DataFrame, membership: DataFrame, params: Minimi
         (F.col("k") == params.k) & (F.col("l") == params.l) & (F.col("s") == params.s)
     ).select("build", "genome")
     needed = library.join(members.select("genome").distinct(), "genome", "left_semi")
-    pieces = chunk_sequences(needed.select("genome", "file", "record_no", "tax_id", F.upper("sequence").alias("sequence")), params.k)
+    src = needed.select("genome", "file", "record_no", "tax_id", F.length("sequence").cast("bigint").alias("length"),
+                        F.upper("sequence").alias("sequence"))
+    pieces = chunk_sequences(src, params.k)
     pieces = pieces.repartition(pieces.sparkSession.sparkContext.defaultParallelism, "file", "record_no", "_offset")
-    segs = minimizer_segments(pieces, params, ["genome", "file", "record_no", "tax_id"])
+    segs = minimizer_segments(pieces, params, ["genome", "file", "record_no", "tax_id", "length"])
     return segs.join(F.broadcast(members), "genome")
 
 

@@ -89,3 +89,30 @@ class Reference:
         from ..session import cut_lineage
 
         return cut_lineage(self.index(builds=[build]).select("minimizer", "tax_id"))
+
+    def model(self, builds: list[str] | None = None) -> DataFrame:
+        """Read-distribution model of every valid build (read length at least k)."""
+        from ..operators import abundance
+        from ..session import cut_lineage
+
+        members = self.membership(check_read_length=True)
+        if builds is not None:
+            members = members.filter(F.col("build").isin(builds))
+        members = cut_lineage(members)
+        idx = cut_lineage(index_ops.build_index(self.library, members, self.lineage))
+        parts = []
+        for row in members.select("build", "k", "l", "s", "r").distinct().collect():
+            params = MinimizerParams(int(row["k"]), int(row["l"]), int(row["s"]))
+            segs = index_ops.library_minimizers(self.library, members.filter(F.col("build") == row["build"]), params)
+            b_idx = idx.filter(F.col("build") == row["build"]).select("minimizer", F.col("tax_id").alias("hit"))
+            hits = segs.join(b_idx, "minimizer", "left").select("file", "record_no", "tax_id", "length", "start", "n", "hit")
+            model = abundance.read_distribution(hits, self.lineage, int(row["r"]), int(row["k"]))
+            parts.append(model.select(F.lit(row["build"]).alias("build"), F.lit(int(row["r"])).cast("bigint").alias("read_length"), "*"))
+        if not parts:
+            return self.spark.createDataFrame(
+                [], "build string, read_length bigint, genome_tax_id bigint, mapped_tax_id bigint, windows bigint, total_windows bigint"
+            )
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
