@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from .functions.minimizer import MinimizerParams
 from .operators import abundance, classify, kmers, library, merge, qc, ranks, report, runs
 from .operators import lineage as lineage_ops
+from .plans import profile
 from .plans.reference import Reference
 from .sources import fastq, reports
 from .tables import Tables
@@ -355,3 +356,32 @@ def reestimate_from_reports(spark: SparkSession, folder: str, build: str = "pane
     proceed = ranks.classified_read_counts(rep).filter("proceed").select("sample_id")
     rep = rep.join(proceed, "sample_id", "left_semi")
     return _estimate(ref, rep, build, ranks_, threshold)
+
+
+# ---------------------------------------------------------------- end-to-end runs
+
+def profile_samples(spark: SparkSession, folder: str, build: str = "panel_all_k30") -> DataFrame:
+    """Raw reads to one long taxon-by-sample matrix per rank."""
+    return profile.profile_samples(spark, folder, build)["merged"]
+
+
+def batch_classify_estimate(spark: SparkSession, folder: str, root: str = "/seq/raw", build: str = "panel_all_k30") -> DataFrame:
+    """Batch run over the FASTQ files under ``root``: phylum and species abundance."""
+    return profile.batch_run(spark, folder, root, build)["abundance"]
+
+
+def run_status(spark: SparkSession, folder: str, root: str = "/seq/raw", build: str = "panel_all_k30") -> DataFrame:
+    """Outcome of every sample, stage and rank of the batch run."""
+    return profile.batch_run(spark, folder, root, build)["status"]
+
+
+def run_summary(spark: SparkSession, folder: str, root: str = "/seq/raw", build: str = "panel_all_k30") -> DataFrame:
+    """Processed and failed totals and exit code of the batch run."""
+    return profile.batch_run(spark, folder, root, build)["summary"]
+
+
+def read_qc(spark: SparkSession, folder: str, min_k: int = 20, step: int = 1) -> DataFrame:
+    """Raw FASTQ records to each sample's k-mer yield curve and slope."""
+    from .plans import qc as qc_plan
+
+    return qc_plan.read_qc(spark, folder, min_k, step)["curve"]
