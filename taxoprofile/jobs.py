@@ -15,7 +15,9 @@ from .operators import abundance, classify, kmers, library, merge, qc, ranks, re
 from .operators import lineage as lineage_ops
 from .plans import profile
 from .plans.reference import Reference
-from .sources import fastq, reports
+from .session import scratch_dir
+from .sinks import stage
+from .sources import fastq, reports, stage_tables
 from .tables import Tables
 from .functions import naming
 
@@ -385,3 +387,91 @@ def read_qc(spark: SparkSession, folder: str, min_k: int = 20, step: int = 1) ->
     from .plans import qc as qc_plan
 
     return qc_plan.read_qc(spark, folder, min_k, step)["curve"]
+
+
+# ---------------------------------------------------------------- published stages and read-back
+
+def write_fasta(spark: SparkSession, folder: str) -> DataFrame:
+    """Tagged FASTA text of each genome, line by line."""
+    ref = Reference(spark, folder)
+    return stage.write_fasta_lines(ref.tagged, ref.t.genome_records)
+
+
+def read_length_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Read-length files written per sample, read back as rows."""
+    lengths = read_lengths(spark, folder)
+    path = scratch_dir(spark, "lengths")
+    stage.write_lengths(lengths, path)
+    return stage_tables.read_length_table(spark, path)
+
+
+def read_kmer_matrix(spark: SparkSession, folder: str, min_k: int = 20, step: int = 1) -> DataFrame:
+    """Wide per-sample k-mer CSVs written and read back into long form."""
+    path = scratch_dir(spark, "kmer-matrix")
+    stage.write_kmer_matrix(length_histogram(spark, folder), path, min_k, step)
+    return stage_tables.read_kmer_matrix(spark, path)
+
+
+def read_standardized(spark: SparkSession, folder: str, min_abd: float = 0.001) -> DataFrame:
+    """Per-sample standardized CSVs written and read back, sample from the last header field."""
+    path = scratch_dir(spark, "standardized")
+    stage.write_standardized(sum_duplicate_taxa(spark, folder, min_abd), path)
+    return stage_tables.read_standardized(spark, path)
+
+
+def write_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the stage tables (lengths, k-mer matrix, curve, abundance, standardized,
+    merged, run notes) and list what each stage folder holds."""
+    out = scratch_dir(spark, "stages")
+    hist = length_histogram(spark, folder).cache()
+    tables = {
+        "lengths": read_lengths(spark, folder),
+        "kmer_matrix": hist,
+        "curve": qc.kmer_gradient(qc.kmer_totals_from_histogram(hist)),
+        "abundance": read_abundance(spark, folder),
+        "standardized": sum_duplicate_taxa(spark, folder),
+        "merged": merge_by_rank(spark, folder),
+        "notes": Tables(spark, folder).run_notes,
+    }
+    written = [(name, stage.write_stage(df, out, name)) for name, df in tables.items()]
+    listed = None
+    for name, path in written:
+        files = spark.read.option("recursiveFileLookup", True).text(path).select(
+            F.lit(name).alias("stage"), F.lit(path).alias("path"), F.col("_metadata.file_path").alias("file"))
+        counted = files.groupBy("stage", "path").agg(F.count_distinct("file").cast("bigint").alias("files"),
+                                                     F.count(F.lit(1)).cast("bigint").alias("lines"))
+        listed = counted if listed is None else listed.unionByName(counted)
+    return listed
+
+
+# ---------------------------------------------------------------- stored reference databases
+
+def build_reference_db(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Build and store every valid reference database; one status row per build."""
+    from .plans import reference_db
+
+    out = out_dir or scratch_dir(spark, "reference-db")
+    return reference_db.build_reference_db(spark, folder, out).drop("action")
+
+
+def save_load_reference_db(spark: SparkSession, folder: str, build: str = "panel_all_k30", read_length: int = 50) -> DataFrame:
+    """Store one build and load it back for a read length: sizes of what was loaded."""
+    from .plans import reference_db
+
+    out = scratch_dir(spark, "reference-db")
+    reference_db.build_reference_db(spark, folder, out, [build]).collect()
+    db = reference_db.load_reference_db(spark, out, build, read_length)
+    p = db["params"].select("build", "k", "l", "s", "r", F.size("genomes").cast("bigint").alias("genomes"))
+    return p.join(db["index"].groupBy("build").agg(F.count(F.lit(1)).cast("bigint").alias("minimizers")), "build").join(
+        db["model"].groupBy("build").agg(F.count(F.lit(1)).cast("bigint").alias("model_rows")), "build")
+
+
+def resume_reference_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Resume an interrupted database build: a first run stored only some builds; the
+    restart redoes only the builds it lacks and reports what it did for each."""
+    from .plans import reference_db
+
+    out = scratch_dir(spark, "reference-db")
+    names = sorted(r["build"] for r in Tables(spark, folder).db_builds.select("build").collect())
+    reference_db.build_reference_db(spark, folder, out, names[: max(1, len(names) // 2)]).collect()
+    return reference_db.build_reference_db(spark, folder, out).select("build", "status", "action")

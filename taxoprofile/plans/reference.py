@@ -90,8 +90,11 @@ class Reference:
 
         return cut_lineage(self.index(builds=[build]).select("minimizer", "tax_id"))
 
-    def model(self, builds: list[str] | None = None) -> DataFrame:
-        """Read-distribution model of every valid build (read length at least k)."""
+    def model(self, builds: list[str] | None = None, idx: DataFrame | None = None) -> DataFrame:
+        """Read-distribution model of every valid build (read length at least k).
+
+        ``idx`` may pass an index already built for these builds.
+        """
         from ..operators import abundance
         from ..session import cut_lineage
 
@@ -99,7 +102,8 @@ class Reference:
         if builds is not None:
             members = members.filter(F.col("build").isin(builds))
         members = cut_lineage(members)
-        idx = cut_lineage(index_ops.build_index(self.library, members, self.lineage))
+        if idx is None:
+            idx = cut_lineage(index_ops.build_index(self.library, members, self.lineage))
         parts = []
         for row in members.select("build", "k", "l", "s", "r").distinct().collect():
             params = MinimizerParams(int(row["k"]), int(row["l"]), int(row["s"]))

@@ -63,3 +63,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     from pyspark.sql import functions as F
 
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for files a job writes and reads back, inside the checkpoint folder."""
+    import uuid
+
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/taxoprofile-{name}-{uuid.uuid4().hex[:12]}"
