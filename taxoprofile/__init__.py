@@ -17,5 +17,5 @@ try:
     from pyspark import cloudpickle as _cloudpickle
 
     _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
-except (ImportError, AttributeError):  # pragma: no cover - older PySpark
+except (ImportError, AttributeError):
     pass

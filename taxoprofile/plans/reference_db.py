@@ -31,11 +31,17 @@ def _write(df: DataFrame, path: str, parts: Sequence[str]) -> None:
        .partitionBy(*parts).parquet(path))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def _stored_params(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{out_dir}/params")
-    except Exception:  # no database stored yet
-        return None
+    """Parameters of the builds already stored in ``out_dir``, or None for a new database."""
+    path = f"{out_dir}/params"
+    return spark.read.parquet(path) if _exists(spark, path) else None
 
 
 def requested_params(ref: Reference) -> DataFrame:
