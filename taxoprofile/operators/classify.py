@@ -59,13 +59,29 @@ def _score(items: Column) -> Column:
     )
 
 
+def _resolve(tied: Column) -> Column:
+    """Winner among tied top taxa: the one taxon, or the LCA (common path prefix) of several."""
+    common = F.aggregate(tied, F.element_at(tied, 1)["path"], lambda acc, x: F.array_intersect(acc, x["path"]))
+    return F.when(F.size(tied) == 1, F.element_at(tied, 1)["tax_id"]).otherwise(F.element_at(common, -1))
+
+
+def with_winner(df: DataFrame, items: str, out: str) -> DataFrame:
+    """Add ``out``: the top-scoring taxon of ``items`` (struct tax_id, hits, path), ties to their LCA.
+
+    Scores and the tied set are separate projections so that the quadratic scoring is
+    evaluated once per read instead of being inlined into every later expression.
+    """
+    scored = df.withColumn("_scored", _score(F.col(items)))
+    best = scored.withColumn("_best", F.array_max(F.transform("_scored", lambda x: x["score"])))
+    tied = best.withColumn("_tied", F.filter("_scored", lambda x: x["score"] == F.col("_best")))
+    return tied.withColumn(out, _resolve(F.col("_tied"))).drop("_scored", "_best", "_tied")
+
+
 def winner(items: Column) -> Column:
-    """Top-scoring taxon of ``items`` (struct tax_id, hits, path); ties resolve to their LCA."""
+    """Top-scoring taxon of ``items`` as one expression (for small inputs)."""
     scored = _score(items)
     best = F.array_max(F.transform(scored, lambda x: x["score"]))
-    tied = F.filter(scored, lambda x: x["score"] == best)
-    common = F.aggregate(tied, F.element_at(tied, 1)["path"], lambda acc, x: F.array_intersect(acc, x["path"]))
-    return F.when(F.size(tied) == 1, F.element_at(tied, 1)["tax_id"]).otherwise(F.element_at(common, -1))
+    return _resolve(F.filter(scored, lambda x: x["score"] == best))
 
 
 def classify(hits: DataFrame, lineage: DataFrame, min_hit_groups: int = 2) -> DataFrame:
@@ -81,7 +97,8 @@ def classify(hits: DataFrame, lineage: DataFrame, min_hit_groups: int = 2) -> Da
     per_read = with_paths.groupBy(*READ_KEY, "sample_id", "read_id", "length").agg(
         F.collect_list(item).alias("_items"), F.sum("groups").alias("_groups")
     )
-    won = winner(F.col("_items"))
+    per_read = with_winner(per_read, "_items", "_won")
+    won = F.col("_won")
     classified = (F.size("_items") > 0) & (F.col("_groups") >= min_hit_groups)
     return per_read.select(
         "sample_id", "file", "record_no", "read_id",
