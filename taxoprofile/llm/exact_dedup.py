@@ -70,17 +70,15 @@ def mark_copies(spark: SparkSession, path: str, known: DataFrame) -> DataFrame:
     """One row per document of ``path``: doc_id, keep_id, group_size, kept, digest.
 
     Null text counts as empty.  Of equal texts exactly one row is kept, even among rows that share
-    their doc_id or have none.  The texts of copies are compared with the kept one's: should two
-    texts ever share a digest, the job stops instead of dropping one.
+    their doc_id or have none.  Wherever a digest is met again the texts themselves are compared, in
+    the task that reads them first: should two texts ever share a digest, the job stops instead of
+    dropping one.
     """
     docs = _located(spark.read.parquet(path))
-    known = known.withColumnRenamed("digest", "of")
-    marked = docs.join(known, F.col("digest") == F.col("of")).select("place", "digest", "keeper", "group_size", F.when(F.col("group_size") > 1, F.col("text")).alias("text"))
-    single = marked.filter("group_size = 1")
-    keepers = marked.filter("group_size > 1 and place <=> keeper").select(F.col("digest").alias("of"), F.col("text").alias("kept_text"))
-    copies = marked.filter("group_size > 1").join(keepers, F.col("digest") == F.col("of"))
-    checked = copies.withColumn("group_size", F.when(F.col("text") == F.col("kept_text"), F.col("group_size")).otherwise(F.raise_error(F.concat(F.lit("two texts share the digest "), "digest")).cast("long")))
-    return single.select("place", "keeper", "group_size", "digest").unionByName(checked.select("place", "keeper", "group_size", "digest")).select(
+    texts = docs.groupBy("digest").agg(F.size(F.collect_set("text")).alias("n_texts"))
+    clash = F.raise_error(F.concat(F.lit("two texts share the digest "), "digest")).cast("long")
+    checked = known.join(texts, "digest").select(F.col("digest").alias("of"), "keeper", F.when(F.col("n_texts") == 1, F.col("group_size")).otherwise(clash).alias("group_size"))
+    return docs.join(checked, F.col("digest") == F.col("of")).select(
         F.col("place.doc_id").alias("doc_id"), F.col("keeper.doc_id").alias("keep_id"), "group_size", F.col("place").eqNullSafe(F.col("keeper")).alias("kept"), "digest")
 
 
