@@ -118,9 +118,17 @@ def merge_by_rank(spark: SparkSession, folder: str, min_abd: float = 0.001) -> D
     return merge.merge_by_rank(sum_duplicate_taxa(spark, folder, min_abd), _abundance_samples(spark, folder))
 
 
-def standardize_and_merge(spark: SparkSession, folder: str, min_abd: float = 0.001) -> DataFrame:
-    """Stored abundance tables to merged matrices per rank (standardize, normalize, sum, merge)."""
-    return merge_by_rank(spark, folder, min_abd)
+def standardize_and_merge(spark: SparkSession, folder: str, min_abd: float = 0.001, out_dir: str | None = None) -> DataFrame:
+    """Stored abundance tables to merged matrices per rank (standardize, normalize, sum, merge).
+
+    Writes a standardized table per sample and rank and one wide matrix per rank.
+    """
+    out = out_dir or scratch_dir(spark, "merged")
+    summed = sum_duplicate_taxa(spark, folder, min_abd).cache()
+    merged = merge.merge_by_rank(summed, _abundance_samples(spark, folder))
+    stage.write_stage(summed, out, "standardized")
+    stage.write_stage(merged, out, "merged")
+    return merged
 
 
 def order_merged_rows(spark: SparkSession, folder: str, min_abd: float = 0.001) -> DataFrame:
@@ -250,11 +258,19 @@ def add_to_library(spark: SparkSession, folder: str, existing_build: str = "core
     return library.add_to_library(existing, tagged, requested)
 
 
-def sequence_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Nucleotide lookup table per genome keyed by sequence id."""
-    ref = Reference(spark, folder)
-    table, _failed = library.sequence_catalog(ref.fasta, ref.catalog)
-    return table
+def sequence_catalog(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Nucleotide lookup table per genome keyed by sequence id.
+
+    Stores the table sorted by sequence id, each genome's totals, and the genomes that failed
+    because an id names two of their sequences.
+    """
+    ref, out = Reference(spark, folder), out_dir or scratch_dir(spark, "catalog")
+    table, failed = library.sequence_catalog(ref.fasta, ref.catalog)
+    path = stage.write_stage(table, out, "catalog")
+    stored = spark.read.schema(table.schema).parquet(path).select(table.columns)
+    stage.write_stage(library.catalog_totals(stored), out, "catalog_totals")
+    stage.write_stage(failed, out, "failed_genomes")
+    return stored
 
 
 def spaced_minimizers(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,11 +337,20 @@ def order_report(spark: SparkSession, folder: str, build: str = "panel_all_k30")
     return report.order_report(rep, ref.lineage)
 
 
-def write_classification(spark: SparkSession, folder: str, build: str = "panel_all_k30") -> DataFrame:
-    """Per-sample clade report text lines in the classifier's indented layout."""
-    ref, classified = _classified(spark, folder, build)
+def write_classification(spark: SparkSession, folder: str, build: str = "panel_all_k30", out_dir: str | None = None) -> DataFrame:
+    """Per-sample clade report text lines in the classifier's indented layout.
+
+    Writes them, and each read's output line, as text files per sample.
+    """
+    out = out_dir or scratch_dir(spark, "classification")
+    ref, hits = _read_hits(spark, folder, build)
+    hits = hits.cache()
+    classified = classify.classify(hits, ref.lineage).cache()
     rep = report.clade_report(classified, ref.lineage).cache()
-    return report.report_text(rep, report.order_report(rep, ref.lineage), ref.lineage)
+    text = report.report_text(rep, report.order_report(rep, ref.lineage), ref.lineage)
+    stage.write_stage(text, out, "report")
+    stage.write_stage(classify.read_table_text(classified, classify.hit_runs(hits)), out, "reads")
+    return text
 
 
 # ---------------------------------------------------------------- read model and abundance
@@ -351,50 +376,71 @@ def estimate_abundance(spark: SparkSession, folder: str, build: str = "panel_all
 
 
 def reestimate_from_reports(spark: SparkSession, folder: str, build: str = "panel_all_k30", threshold: int = 10,
-                            ranks_: tuple[str, ...] = ranks.DEFAULT_RANKS) -> DataFrame:
-    """Abundance re-estimated from stored clade reports with a build's read model."""
+                            ranks_: tuple[str, ...] = ranks.DEFAULT_RANKS, out_dir: str | None = None) -> DataFrame:
+    """Abundance re-estimated from stored clade reports with a build's read model.
+
+    Writes one abundance table per sample and rank, and the status of each: SKIP if nothing is kept.
+    """
+    out = out_dir or scratch_dir(spark, "reestimate")
     ref = Reference(spark, folder)
     rep = read_report(spark, folder)
-    proceed = ranks.classified_read_counts(rep).filter("proceed").select("sample_id")
-    rep = rep.join(proceed, "sample_id", "left_semi")
-    return _estimate(ref, rep, build, ranks_, threshold)
+    counts = ranks.classified_read_counts(rep)
+    rep = rep.join(counts.filter("proceed").select("sample_id"), "sample_id", "left_semi")
+    est = _estimate(ref, rep, build, ranks_, threshold).cache()
+    stage.write_stage(est, out, "abundance")
+    stage.write_stage(profile.estimation_status(counts, est, ranks_), out, "status")
+    return est
 
 
 # ---------------------------------------------------------------- end-to-end runs
 
-def profile_samples(spark: SparkSession, folder: str, build: str = "panel_all_k30") -> DataFrame:
-    """Raw reads to one long taxon-by-sample matrix per rank."""
-    return profile.profile_samples(spark, folder, build)["merged"]
+def profile_samples(spark: SparkSession, folder: str, build: str = "panel_all_k30", continue_on_error: bool = True,
+                    out_dir: str | None = None) -> DataFrame:
+    """Raw reads to one long taxon-by-sample matrix per rank; every stage is written as files."""
+    run = profile.profile_samples(spark, folder, build, continue_on_error=continue_on_error)
+    profile.publish(run, out_dir or scratch_dir(spark, "profile"))
+    return run["merged"]
+
 
+def batch_classify_estimate(spark: SparkSession, folder: str, root: str = "/seq/raw", build: str = "panel_all_k30",
+                            continue_on_error: bool = True, out_dir: str | None = None) -> DataFrame:
+    """Batch run over the FASTQ files under ``root``: phylum and species abundance.
 
-def batch_classify_estimate(spark: SparkSession, folder: str, root: str = "/seq/raw", build: str = "panel_all_k30") -> DataFrame:
-    """Batch run over the FASTQ files under ``root``: phylum and species abundance."""
-    return profile.batch_run(spark, folder, root, build)["abundance"]
+    Writes per-read lines, reports and abundance tables, and appends the outcomes to the run log.
+    """
+    run = profile.batch_run(spark, folder, root, build, continue_on_error=continue_on_error)
+    profile.publish(run, out_dir or scratch_dir(spark, "batch"))
+    return run["abundance"]
 
 
 def run_status(spark: SparkSession, folder: str, root: str = "/seq/raw", build: str = "panel_all_k30") -> DataFrame:
     """Outcome of every sample, stage and rank of the batch run."""
-    return profile.batch_run(spark, folder, root, build)["status"]
+    return profile.batch_run(spark, folder, root, build, continue_on_error=True)["status"]
 
 
 def run_summary(spark: SparkSession, folder: str, root: str = "/seq/raw", build: str = "panel_all_k30") -> DataFrame:
     """Processed and failed totals and exit code of the batch run."""
-    return profile.batch_run(spark, folder, root, build)["summary"]
+    return profile.batch_run(spark, folder, root, build, continue_on_error=True)["summary"]
+
 
+def read_qc(spark: SparkSession, folder: str, min_k: int = 20, step: int = 1, out_dir: str | None = None) -> DataFrame:
+    """Raw FASTQ records to each sample's k-mer yield curve and slope.
 
-def read_qc(spark: SparkSession, folder: str, min_k: int = 20, step: int = 1) -> DataFrame:
-    """Raw FASTQ records to each sample's k-mer yield curve and slope."""
+    Writes read lengths, k-mer matrix and curve per sample, and the records set apart.
+    """
     from .plans import qc as qc_plan
 
-    return qc_plan.read_qc(spark, folder, min_k, step)["curve"]
+    return qc_plan.read_qc(spark, folder, min_k, step, out_dir or scratch_dir(spark, "qc"))["curve"]
 
 
 # ---------------------------------------------------------------- published stages and read-back
 
-def write_fasta(spark: SparkSession, folder: str) -> DataFrame:
-    """Tagged FASTA text of each genome, line by line."""
+def write_fasta(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Tagged FASTA text of each genome, line by line; written as one text file per genome."""
     ref = Reference(spark, folder)
-    return stage.write_fasta_lines(ref.tagged, ref.t.genome_records)
+    lines = stage.write_fasta_lines(ref.tagged, ref.t.genome_records)
+    stage.write_stage(lines, out_dir or scratch_dir(spark, "fasta"), "fasta")
+    return lines
 
 
 def read_length_table(spark: SparkSession, folder: str) -> DataFrame:

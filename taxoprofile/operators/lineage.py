@@ -25,6 +25,8 @@ class LineageError(ValueError):
 
 def paths(taxonomy: DataFrame, max_passes: int = 64) -> DataFrame:
     """Add ``path``: tax ids from the root down to the node, both included."""
+    if taxonomy.filter((F.col("tax_id") == ROOT) & (F.col("parent_id") == ROOT)).isEmpty():
+        raise LineageError(f"the taxonomy has no root: taxon {ROOT} must be there and be its own parent")
     base = taxonomy.select(
         "tax_id",
         F.when(F.col("tax_id") == ROOT, F.lit(ROOT)).otherwise(F.col("parent_id")).alias("_top"),

@@ -14,10 +14,39 @@ from pyspark.sql import functions as F
 
 from ..functions import naming
 from ..operators import abundance, classify, merge, ranks, report
+from ..sinks import stage
 from ..sources import fastq
 from .reference import Reference
 
 
+#: Stages that a run leaves as files, those it has.
+PUBLISHED = ("quarantine", "classifications", "reads", "report_text", "abundance", "standardized", "merged", "notes", "summary")
+
+
+class SampleFailure(RuntimeError):
+    """A sample has no valid reads."""
+
+
+def publish(run: dict[str, DataFrame], out_dir: str) -> None:
+    """Write the stages of a run below ``out_dir``; notes are appended to those of earlier runs."""
+    for name in PUBLISHED:
+        if name in run:
+            stage.write_stage(run[name], out_dir, name.removesuffix("_text"))
+
+
+def _stop_on_failure(files: DataFrame, counts: DataFrame) -> None:
+    failed = files.join(counts, "sample_id", "left_anti").select("file").limit(5).collect()
+    if failed:
+        raise SampleFailure(f"no valid reads in {[r['file'] for r in failed]}")
+
+
+def notes(status: DataFrame, files: DataFrame) -> DataFrame:
+    """Status rows in the layout of the run log: noted_at, sample, input, stage, rank, status, message."""
+    inputs = files.select("sample_id", F.col("file").alias("input"))
+    return status.join(inputs, "sample_id", "left").select(
+        F.current_timestamp().alias("noted_at"), F.col("sample_id").alias("sample"), "input", "stage", "rank", "status", "message")
+
+
 def _report_and_counts(ref: Reference, reads: DataFrame, build: str):
     params, _ = ref.params_of(build)
     hits = classify.read_hits(reads, ref.build_index(build), params)
@@ -34,12 +63,19 @@ def profile_samples(
     ranks_: Sequence[str] = ranks.DEFAULT_RANKS,
     threshold: int = 10,
     min_abd: float = 0.001,
+    continue_on_error: bool = False,
 ) -> dict[str, DataFrame]:
-    """Reads to merged matrices; returns every stage table keyed by stage name."""
+    """Reads to merged matrices; returns every stage table keyed by stage name.
+
+    A sample without valid reads stops the run, or is noted as failed with ``continue_on_error``.
+    """
     ref = Reference(spark, folder)
     records = ref.t.fastq_records
     reads = fastq.read_fastq(records)
+    files = fastq.sample_files(records, naming.sample_id_from_name(F.col("file")))
     hits, classified, rep, counts = _report_and_counts(ref, reads, build)
+    if not continue_on_error:
+        _stop_on_failure(files, counts)
     proceed = counts.filter("proceed").select("sample_id")
     model = ref.model([build]).drop("build", "read_length")
     est = abundance.estimate_abundance(rep.join(proceed, "sample_id", "left_semi"), model, ref.lineage, ranks_, threshold).cache()
@@ -51,9 +87,11 @@ def profile_samples(
         "quarantine": fastq.quarantined_records(records),
         "classifications": classified,
         "report": rep,
+        "report_text": report.report_text(rep, report.order_report(rep, ref.lineage), ref.lineage),
         "abundance": est,
-        "standardized": standardized,
+        "standardized": summed,
         "merged": merged,
+        "notes": notes(run_status(files, counts, est, ranks_), files),
     }
 
 
@@ -64,11 +102,14 @@ def batch_run(
     build: str = "panel_all_k30",
     ranks_: Sequence[str] = ("phylum", "species"),
     threshold: int = 0,
+    continue_on_error: bool = False,
 ) -> dict[str, DataFrame]:
     """Batch classification and estimation of the FASTQ files under ``root``.
 
     Returns ``abundance`` (one row per sample, rank and kept taxon), ``status`` (outcome
-    per sample, stage and rank) and ``summary`` (processed, failed, exit code).
+    per sample, stage and rank) and ``summary`` (processed, failed, exit code), with the
+    per-read lines, report text and log notes to publish.  A sample without valid reads stops
+    the run, or is noted as failed with ``continue_on_error``.
     """
     ref = Reference(spark, folder)
     records = ref.t.fastq_records
@@ -77,12 +118,20 @@ def batch_run(
     naming.check_unique_sample_ids(files)
     reads = fastq.read_fastq(records, sample_col, check_ids=False)
     hits, classified, rep, counts = _report_and_counts(ref, reads, build)
+    if not continue_on_error:
+        _stop_on_failure(files, counts)
     proceed = counts.filter("proceed").select("sample_id")
     model = ref.model([build]).drop("build", "read_length")
     est = abundance.estimate_abundance(rep.join(proceed, "sample_id", "left_semi"), model, ref.lineage, ranks_, threshold).cache()
     status = run_status(files, counts, est, ranks_)
-    return {"reads": reads, "classifications": classified, "report": rep, "abundance": est,
-            "status": status, "summary": run_summary(status)}
+    return {
+        "reads": classify.read_table_text(classified, classify.hit_runs(hits)),
+        "report_text": report.report_text(rep, report.order_report(rep, ref.lineage), ref.lineage),
+        "abundance": est,
+        "status": status,
+        "notes": notes(status, files),
+        "summary": run_summary(status),
+    }
 
 
 def run_status(files: DataFrame, counts: DataFrame, est: DataFrame, ranks_: Sequence[str]) -> DataFrame:
@@ -94,14 +143,18 @@ def run_status(files: DataFrame, counts: DataFrame, est: DataFrame, ranks_: Sequ
         F.when(F.col("classified_reads").isNull(), F.concat(F.lit("no valid reads in "), F.col("file")))
         .otherwise(F.concat(F.lit("classified "), F.col("file"))).alias("message"),
     )
-    ran = s.filter(F.col("classified_reads").isNotNull())
-    gate = ran.filter(~F.col("proceed")).select(
+    return kraken.unionByName(estimation_status(s.filter(F.col("classified_reads").isNotNull()), est, ranks_))
+
+
+def estimation_status(counts: DataFrame, est: DataFrame, ranks_: Sequence[str]) -> DataFrame:
+    """Outcome of estimation per sample and rank: SKIP where nothing was classified or kept, else OK."""
+    gate = counts.filter(~F.col("proceed")).select(
         "sample_id", F.lit("bracken").alias("stage"), F.lit("-").alias("rank"), F.lit("SKIP").alias("status"),
         F.lit("no classified reads").alias("message"),
     )
     kept = est.groupBy("sample_id", "rank").agg(F.count(F.lit(1)).alias("_kept"))
     per_rank = (
-        ran.filter("proceed").select("sample_id", F.explode(F.array(*[F.lit(r) for r in ranks_])).alias("rank"))
+        counts.filter("proceed").select("sample_id", F.explode(F.array(*[F.lit(r) for r in ranks_])).alias("rank"))
         .join(kept, ["sample_id", "rank"], "left")
         .select(
             "sample_id", F.lit("bracken").alias("stage"), "rank",
@@ -110,7 +163,7 @@ def run_status(files: DataFrame, counts: DataFrame, est: DataFrame, ranks_: Sequ
             .otherwise(F.concat(F.lit("estimated "), F.col("_kept").cast("string"), F.lit(" taxa"))).alias("message"),
         )
     )
-    return kraken.unionByName(gate).unionByName(per_rank)
+    return gate.unionByName(per_rank)
 
 
 def run_summary(status: DataFrame) -> DataFrame:

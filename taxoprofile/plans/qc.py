@@ -21,7 +21,7 @@ def read_qc(spark: SparkSession, folder: str, min_k: int = 20, step: int = 1, ou
         from ..sinks import stage
 
         stage.write_stage(lengths, out_dir, "lengths")
-        stage.write_stage(qc.kmer_matrix_wide(hist, min_k, step), out_dir, "kmer_matrix")
+        stage.write_kmer_matrix(hist, f"{out_dir}/kmer_matrix", min_k, step)
         stage.write_stage(curve, out_dir, "curve")
         stage.write_stage(stages["quarantine"], out_dir, "quarantine")
     return stages

@@ -93,7 +93,8 @@ class Reference:
     def model(self, builds: list[str] | None = None, idx: DataFrame | None = None) -> DataFrame:
         """Read-distribution model of every valid build (read length at least k).
 
-        ``idx`` may pass an index already built for these builds.
+        ``idx`` may pass an index already built for these builds.  The model is small and read
+        several times by an estimate, so it is stored once.
         """
         from ..operators import abundance
         from ..session import cut_lineage
@@ -119,4 +120,4 @@ class Reference:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
+        return cut_lineage(out)

@@ -1,10 +1,10 @@
 """Building, storing, resuming and loading reference databases.
 
 A stored database is a folder of Parquet tables partitioned by build: ``params`` (the
-parameters and sorted genome list it was built with), ``library``, ``index`` and
-``model`` (also partitioned by read length).  A restart compares the stored parameters
-and genome lists with the requested ones and rebuilds only builds that changed or are
-missing; partitions are overwritten per build.
+parameters, sorted genome list and input fingerprint it was built with), ``library``,
+``index`` and ``model``.  A restart compares the stored parameters, genome lists and
+fingerprints with the requested ones and rebuilds only builds that changed or are missing;
+a rebuild replaces all that was stored of the build.
 """
 
 from __future__ import annotations
@@ -50,6 +50,15 @@ def requested_params(ref: Reference) -> DataFrame:
     return lib.build_params(ref.builds).join(genomes, "build")
 
 
+def input_fingerprints(ref: Reference, members: DataFrame) -> DataFrame:
+    """``build, inputs``: a hash of the sequences and the taxonomy that each build is made from."""
+    taxonomy = ref.t.tax_nodes.agg(F.bit_xor(F.xxhash64("tax_id", "parent_id", "rank"))).first()[0]
+    rows = ref.library.select("genome", F.xxhash64("file", "record_no", "tax_id", "sequence").alias("row"))
+    genomes = rows.groupBy("genome").agg(F.bit_xor("row").alias("content"))
+    return members.select("build", "genome").join(genomes, "genome").groupBy("build").agg(
+        F.xxhash64(F.bit_xor("content"), F.lit(taxonomy)).alias("inputs"))
+
+
 def build_reference_db(
     spark: SparkSession, folder: str, out_dir: str, builds: Sequence[str] | None = None
 ) -> DataFrame:
@@ -63,18 +72,18 @@ def build_reference_db(
     wanted = requested_params(ref)
     if builds is not None:
         wanted = wanted.filter(F.col("build").isin(list(builds)))
+    members = cut_lineage(ref.membership(check_read_length=True).join(wanted.select("build"), "build", "left_semi"))
+    wanted = cut_lineage(wanted.join(input_fingerprints(ref, members), "build", "left"))
     rejected = lib.rejected_builds(ref.builds, ref.catalog, check_read_length=True)
     stored = _stored_params(spark, out_dir)
-    same = F.lit(False)
     if stored is not None:
         cmp = wanted.alias("w").join(stored.alias("s"), "build").filter(
             (F.col("w.k") == F.col("s.k")) & (F.col("w.l") == F.col("s.l")) & (F.col("w.s") == F.col("s.s"))
-            & (F.col("w.r") == F.col("s.r")) & (F.col("w.genomes") == F.col("s.genomes"))
+            & (F.col("w.r") == F.col("s.r")) & (F.col("w.genomes") == F.col("s.genomes")) & F.col("w.inputs").eqNullSafe(F.col("s.inputs"))
         ).select("build")
         unchanged = [r["build"] for r in cmp.collect()]
     else:
         unchanged = []
-    members = ref.membership(check_read_length=True).join(wanted.select("build"), "build", "left_semi")
     todo = members.filter(~F.col("build").isin(unchanged)) if unchanged else members
     todo = cut_lineage(todo)
     todo_builds = [r["build"] for r in todo.select("build").distinct().collect()]
@@ -84,7 +93,7 @@ def build_reference_db(
         model = ref.model(todo_builds, idx)
         _write(library.select("build", "genome", "file", "record_no", "tax_id", "tagged_header", "sequence"), f"{out_dir}/library", ["build"])
         _write(idx, f"{out_dir}/index", ["build"])
-        _write(model, f"{out_dir}/model", ["build", "read_length"])
+        _write(model, f"{out_dir}/model", ["build"])
         _write(wanted.filter(F.col("build").isin(todo_builds)), f"{out_dir}/params", ["build"])
     db = spark.read.parquet(f"{out_dir}/params").select("build")
     counts = (
@@ -93,7 +102,7 @@ def build_reference_db(
         .join(spark.read.parquet(f"{out_dir}/index").groupBy("build").agg(F.count(F.lit(1)).cast("bigint").alias("minimizers")), "build", "left")
         .join(spark.read.parquet(f"{out_dir}/model").groupBy("build").agg(F.count(F.lit(1)).cast("bigint").alias("model_rows")), "build", "left")
     )
-    built = counts.join(wanted.select("build"), "build", "left_semi").select(
+    built = counts.join(members.select("build").distinct(), "build", "left_semi").select(
         "build", F.lit("built").alias("status"), F.lit(None).cast("string").alias("reason"),
         "genomes", "sequences", F.coalesce("minimizers", F.lit(0)).cast("bigint").alias("minimizers"),
         F.coalesce("model_rows", F.lit(0)).cast("bigint").alias("model_rows"),

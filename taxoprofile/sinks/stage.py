@@ -19,10 +19,32 @@ def _path(out_dir: str, stage: str) -> str:
     return os.path.join(out_dir, stage)
 
 
+def _balanced(df: DataFrame, key: str) -> DataFrame:
+    """Bring rows of one ``key`` together, spread over several tasks where they are many."""
+    return df.sparkSession.sql(f"SELECT /*+ REBALANCE({key}) */ * FROM {{rows}}", rows=df)
+
+
 def write_lengths(lengths: DataFrame, path: str) -> None:
     """Headerless ``read_name<TAB>length`` lines, one folder per sample."""
     line = F.concat_ws("\t", "read_name", F.col("length").cast("string")).alias("value")
-    lengths.select("sample_id", line).repartition("sample_id").write.mode("overwrite").partitionBy("sample_id").text(path)
+    _balanced(lengths.select("sample_id", line), "sample_id").write.mode("overwrite").partitionBy("sample_id").text(path)
+
+
+def write_reads(lines: DataFrame, path: str) -> None:
+    """Per-read output lines, one folder per sample."""
+    _balanced(lines.select("sample_id", F.col("line").alias("value")), "sample_id").write.mode("overwrite").partitionBy("sample_id").text(path)
+
+
+def write_report(lines: DataFrame, path: str) -> None:
+    """Clade report text, one file per sample with its lines in order."""
+    (lines.repartition("sample_id").sortWithinPartitions("sample_id", "line_no").select("sample_id", F.col("line").alias("value"))
+          .write.mode("overwrite").partitionBy("sample_id").text(path))
+
+
+def write_catalog(table: DataFrame, path: str) -> None:
+    """Sequence catalog in a folder per genome, sorted by sequence id."""
+    (table.repartitionByRange("genome", "seq_id").sortWithinPartitions("genome", "seq_id")
+          .write.mode("overwrite").partitionBy("genome").parquet(path))
 
 
 def write_csv_by(df: DataFrame, path: str, keys: list[str], order: list[str], sep: str = ",", mode: str = "overwrite") -> None:
@@ -80,6 +102,14 @@ def write_stage(df: DataFrame, out_dir: str, stage: str) -> str:
         write_lengths(df, path)
     elif stage == "kmer_matrix":
         write_kmer_matrix(df, path)
+    elif stage == "reads":
+        write_reads(df, path)
+    elif stage == "report":
+        write_report(df, path)
+    elif stage == "catalog":
+        write_catalog(df, path)
+    elif stage == "fasta":
+        write_fasta(df, path)
     elif stage == "curve":
         write_csv_by(df, path, ["sample_id"], ["k"])
     elif stage == "abundance":
@@ -100,7 +130,7 @@ def write_fasta_lines(tagged: DataFrame, raw_records: DataFrame) -> DataFrame:
     """``genome, line_no, line``: each genome's tagged FASTA text, files by path, records by number.
 
     Sequence lines are the stored text split at line breaks (wrapping and case kept).
-    Line numbers come from per-record line counts, so no task orders a whole genome.
+    Line numbers come from per-record line counts; only those counts are ordered within a genome.
     """
     raw = raw_records.dropDuplicates(["file", "record_no"]).select("file", "record_no", F.col("sequence").alias("_raw"))
     recs = tagged.select("genome", "file", "record_no", "tagged_header").join(raw, ["file", "record_no"])
@@ -109,8 +139,9 @@ def write_fasta_lines(tagged: DataFrame, raw_records: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     w = Window.partitionBy("genome").orderBy("file", "record_no").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = lines.withColumn("_before", F.coalesce(F.sum(F.size("_lines")).over(w), F.lit(0)))
-    out = offsets.select("genome", "_before", F.posexplode("_lines").alias("_pos", "line"))
+    sizes = lines.select("genome", "file", "record_no", F.size("_lines").alias("_size"))
+    offsets = sizes.select("genome", "file", "record_no", F.coalesce(F.sum("_size").over(w), F.lit(0)).alias("_before"))
+    out = lines.join(offsets, ["genome", "file", "record_no"]).select("genome", "_before", F.posexplode("_lines").alias("_pos", "line"))
     return out.select("genome", (F.col("_before") + F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
