@@ -4,9 +4,10 @@
 2. Improved consistent weighted sampling draws samples of each distinct text's shingles: two texts
    share a sample with a chance equal to their weighted Jaccard similarity.  Bands of samples make
    bucket keys.
-3. Every member of a bucket is compared with the bucket's first text.  Weighted Jaccard distance is a
-   metric, so only members whose distances to that text differ by at most the threshold can still be
-   similar to each other; those pairs are compared as well.  Copies are never expanded into all pairs.
+3. Every member of a bucket is compared with the bucket's first text.  Where some are unlike it, members
+   are also compared with the text that has most in common with others, and then with those texts, not
+   connected yet, that share a shingle rare enough to allow for a similar pair.  Copies are never
+   expanded into all pairs.
 4. Documents linked directly or through others form one group.
 """
 
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -139,22 +140,70 @@ def weighted_jaccard(one: Column, other: Column, weights: np.ndarray) -> Column:
     return compare(one, other)
 
 
-def _similar_pairs(buckets: DataFrame, contents: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
-    """Pairs (a, b) of distinct texts that share a bucket and are at least ``threshold`` similar."""
+def _weighted_shingles(contents: DataFrame, weights: np.ndarray) -> DataFrame:
+    """content, total (weight of the text), shingle and weight: one row for each distinct shingle of a text."""
 
-    def compared(pairs: DataFrame) -> DataFrame:
+    @F.arrow_udf("struct<total: double, shingles: array<struct<shingle: long, weight: double>>>")
+    def weigh(batch: pa.Array) -> pa.Array:
+        ids, counts, owner = _distinct_shingles(batch)
+        weight = weights[_cells(ids)].astype(float) * counts
+        offsets = np.searchsorted(owner, np.arange(len(batch) + 1)).astype(np.int32)
+        rows = pa.StructArray.from_arrays([pa.array(ids.view(np.int64)), pa.array(weight)], names=["shingle", "weight"])
+        return pa.StructArray.from_arrays([pa.array(np.bincount(owner, weights=weight, minlength=len(batch)).astype(float)), pa.ListArray.from_arrays(pa.array(offsets), rows)], names=["total", "shingles"])
+
+    return contents.select("content", weigh("text").alias("w")).select("content", "w.total", F.inline("w.shingles"))
+
+
+def rare_shingles(contents: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+    """The shingles by which texts of ``contents`` can find similar ones: content, total, common, shingle, reach.
+
+    ``reach`` is the weight of a shingle and all commoner ones of the text.  The rarest shingle that two
+    similar texts share reaches at least ``threshold`` of either one's total, so only such shingles are
+    listed.  ``common`` is the weight of all shingles that other texts have too.
+    """
+    found = _weighted_shingles(contents, weights)
+    shared = found.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
+    text = Window.partitionBy("content")
+    commoner = text.orderBy(F.desc("texts"), F.desc("shingle")).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = found.join(shared, "shingle").withColumns({"reach": F.sum("weight").over(commoner) * (1 + 1e-9), "common": F.sum("weight").over(text)})
+    return ranked.filter(F.col("reach") >= threshold * F.col("total")).select("content", "total", "common", "shingle", "reach")
+
+
+def rare_partners(rare: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of texts that can be similar by their ``rare_shingles`` and aren't connected by ``roots``.
+
+    No similar pair is lost, and texts that each differ from all others in many places meet nobody,
+    however many there are.
+    """
+    rare = rare.join(roots.withColumnRenamed("node", "content"), "content", "left").withColumn("root", F.coalesce("root", "content"))
+    several = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("shingle")
+    rare = rare.join(several, "shingle", "left_semi")
+    one, other = (rare.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("content", "root", "total", "reach"))) for side in "ab")
+    enough = F.least("reach_a", "reach_b") >= (F.col("total_a") + F.col("total_b")) * (threshold / (1 + threshold))
+    met = one.join(other, "shingle").filter((F.col("content_a") < F.col("content_b")) & (F.col("root_a") != F.col("root_b")) & enough)
+    return met.select(F.col("content_a").alias("a"), F.col("content_b").alias("b")).distinct()
+
+
+def similar_links(buckets: DataFrame, contents: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+    """Pairs (a, b) of similar distinct texts, enough to connect all that share a bucket and are similar."""
+
+    def similar(pairs: DataFrame) -> DataFrame:
         left, right = (contents.select(F.col("content").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
-        return pairs.join(left, "a").join(right, "b").select("a", "b", weighted_jaccard(F.col("text_a"), F.col("text_b"), weights).alias("similarity"))
+        return pairs.join(left, "a").join(right, "b").select("a", "b", (weighted_jaccard(F.col("text_a"), F.col("text_b"), weights) >= threshold).alias("similar"))
 
     first = buckets.groupBy("band").agg(F.min("content").alias("a"), F.count("*").alias("n")).filter("n > 1").drop("n")
     members = buckets.withColumnRenamed("content", "b").join(first, "band").filter("a <> b")
-    with_first = cut_lineage(compared(members.select("a", "b").distinct()))
-    members = members.join(with_first, ["a", "b"])
-    apart = members.filter(F.col("similarity") < threshold).select("band", F.col("b").alias("one"), F.col("similarity").alias("near"))
-    others = members.select("band", F.col("b").alias("other"), "similarity")
-    rest = apart.join(others, "band").filter((F.abs(F.col("near") - F.col("similarity")) <= 1 - threshold) & ((F.col("similarity") >= threshold) | (F.col("one") < F.col("other"))))
-    rest = compared(rest.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct())
-    return with_first.unionByName(rest).filter(F.col("similarity") >= threshold).select("a", "b")
+    with_first = cut_lineage(similar(members.select("a", "b").distinct()))
+    mixed = members.join(with_first, ["a", "b"]).groupBy("band").agg(F.count("*").alias("n"), F.bool_and("similar").alias("alike")).filter("n > 1 and not alike")
+    loose = buckets.join(mixed, "band", "left_semi")
+    rare = cut_lineage(rare_shingles(contents.join(loose.select("content").distinct(), "content", "left_semi"), weights, threshold))
+
+    able = loose.join(rare.groupBy("content").agg(F.first(F.col("common") / F.col("total")).alias("share")), "content")
+    central = able.groupBy("band").agg(F.max(F.struct("share", "content"))["content"].alias("a"))
+    with_central = able.withColumnRenamed("content", "b").join(central, "band").filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = cut_lineage(with_first.unionByName(similar(with_central.join(with_first, ["a", "b"], "left_anti"))).filter("similar").select("a", "b"))
+    rest = similar(rare_partners(rare, connected(links), threshold))
+    return links.unionByName(rest.filter("similar").select("a", "b"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -192,7 +241,7 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     buckets = cut_lineage(buckets.join(crowded, "band", "left_semi"))
     met = distinct.join(buckets.select("content").distinct(), "content", "left_semi").select("content", F.col("first.doc_id").alias("id"), F.col("first.raw").alias("of"))
     contents = cut_lineage(docs.join(met, docs["doc_id"].eqNullSafe(met["id"]) & (F.xxhash64(docs["text"]) == met["of"])).select("content", "text").dropDuplicates(["content"]))
-    roots = connected(_similar_pairs(buckets, contents, weights, threshold)).select(F.col("node").alias("content"), "root")
+    roots = connected(similar_links(buckets, contents, weights, threshold)).select(F.col("node").alias("content"), "root")
     classes = distinct.join(roots, "content", "left").select("content", "first", F.coalesce("root", "content").alias("root"))
     heads = classes.groupBy("root").agg(F.min("first").alias("head"))
     grouped = worded.join(classes.join(heads, "root").select("content", "head"), "content")

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +35,30 @@ def test_near_copies_share_a_group(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4, 5, 6]
 
 
+def test_links_in_one_crowded_bucket_connect_what_all_pairs_do(spark):
+    rng, words = random.Random(3), [f"w{i}" for i in range(150)]
+    texts = []
+    for n in range(60):  # made-up copies of one text, each with 0 to 8 words replaced
+        copy = list(words)
+        for k in rng.sample(range(len(words)), n % 9):
+            copy[k] = f"x{n}y{k}" if n % 2 else f"x{k}"
+        texts.append(" ".join(copy[:150 - n % 4]))
+    texts = sorted(set(texts))
+    cut = [Counter(tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)) for t in texts]
+    alike = {(i, j) for i in range(len(cut)) for j in range(i) if sum((cut[i] & cut[j]).values()) >= 0.8 * sum((cut[i] | cut[j]).values())}
+
+    def groups(links):
+        root = list(range(len(texts)))
+        for a, b in links:
+            root = [root[a] if r == root[b] else r for r in root]
+        return {frozenset(i for i, r in enumerate(root) if r == k) for k in set(root)}
+
+    rows = spark.createDataFrame([((i, 0), t) for i, t in enumerate(texts)], "content struct<a: long, b: long>, text string")
+    buckets = rows.select("content", F.struct(F.lit(0).alias("no"), F.lit(1).alias("key")).alias("band"))
+    found = {(r.b.a, r.a.a) for r in near_duplicates.similar_links(buckets, rows, np.ones(1 << near_duplicates.CELL_BITS), 0.8).collect()}
+    assert found <= alike and groups(found) == groups(alike) and 1 < len(groups(alike)) < len(texts)
+
+
 def test_shared_lines_go_and_order_stays(spark):
     docs = table(spark, *((i, f"own {i}\n Menu\t\n\nend {i}") for i in range(3)), (7, None), (8, "menu"), (None, "x\nMENU"))
     found = by_id(line_dedup.drop_shared_lines(docs, min_documents=4))
