@@ -87,7 +87,9 @@ def domain_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling rate of every document for the wanted mix of languages and quality."""
-    return mixed(load(spark, folder, "documents"), load(spark, folder, "labels")).select("doc_id", "mix.*")
+    docs = load(spark, folder, "documents")
+    model = mixing.train_domains(domain_labels(docs, load(spark, folder, "labels")))
+    return mixing.document_mix(docs, model, MIX).select("doc_id", "mix.*")
 
 
 def mixed(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -141,6 +141,26 @@ def test_rates_reach_the_wanted_mix(spark):
     assert all(r.rate >= 0 for r in rows) and len(rows) == 41
 
 
+def test_domains_are_learned_from_words_and_repetition(spark):
+    rng, shared = random.Random(5), [f"w{i}" for i in range(300)]
+    topics = {"law": ["court", "judge", "appeal"], "sea": ["harbour", "tide", "anchor"]}
+    rows = []
+    for n in range(300):  # made-up texts: two topics in the same letters and marks, and some that go on with one word
+        domain = ("law", "sea", "dull")[n % 3]
+        words = rng.choices(shared, k=60) + rng.choices(topics.get(domain, topics["law"] + topics["sea"]), k=8)
+        rng.shuffle(words)
+        rows.append((n, " ".join(words + [rng.choice(shared)] * (200 if domain == "dull" else 0)), domain))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    held_out = docs.filter("doc_id >= 200")
+    model = mixing.train_domains(docs.filter("doc_id < 200"))
+    wanted = {"law": 0.5, "sea": 0.4, "dull": 0.1}
+    mixed = mixing.with_rates(held_out, model, mixing.fit_rates(held_out, model, wanted)).collect()
+    assert sum(r.domain == r.mix.domain for r in mixed) >= 95
+    total = sum(r.mix.rate * r.mix.n_tokens for r in mixed)
+    for domain, share in wanted.items():
+        assert sum(r.mix.rate * r.mix.n_tokens for r in mixed if r.domain == domain) / total == pytest.approx(share, abs=0.03)
+
+
 def test_spliced_counts_equal_whole_ones(spark):
     from tokenizers import Tokenizer
 
