@@ -1,15 +1,16 @@
 """Sampling rates for documents, so that a corpus has a wanted mix of domains.
 
 Documents belong to domains softly: a softmax classifier over their words, learned from labelled
-documents, gives each document a chance for every domain.  The rates solve a least-squares problem: expected tokens
-of each domain (rate times tokens times chance, summed) should equal the targets, with no rate below
-0.  Projected gradient descent solves it: every step is one aggregate over the corpus, and only the
+documents, gives each document a chance for every domain.  The rates solve a least-squares problem:
+expected tokens of each domain (rate times tokens times chance, summed) should equal the targets,
+with no rate below 0.  Projected gradient descent solves it: every step is one aggregate over the corpus, and only the
 domains' totals reach the driver.  Texts are read by built-in SQL functions alone.
 """
 
 from __future__ import annotations
 
 import functools
+import logging
 import operator
 
 import numpy as np
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 from .common import bounded_sample, let
 
+logger = logging.getLogger(__name__)
+
 #: For each domain its bias and the weight of every trait.
 Domains = dict[str, tuple[float, list[float]]]
 
@@ -26,6 +29,9 @@ Domains = dict[str, tuple[float, list[float]]]
 WORDS = 4096
 LEVELS = 6
 
+#: The search for rates ends when so many steps have taken less than 2% off the squared error.
+PATIENCE = 10
+
 
 def _bytes_of(text: Column, part: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part), F.lit("")))
@@ -129,37 +135,46 @@ def _memberships(docs: DataFrame, model: Domains, columns: list[str]) -> DataFra
     return rows.select("row", "n_tokens", *(c.alias(f"p{i}") for i, c in enumerate(_chances(F.col("scores"), len(model)))))
 
 
-def fit_rates(docs: DataFrame, model: Domains, targets: dict[str, float], steps: int = 60, tolerance: float = 1e-3) -> list[list[float]]:
+def fit_rates(docs: DataFrame, model: Domains, targets: dict[str, float], tolerance: float = 1e-3) -> list[list[float]]:
     """Find rates that give each domain its share of the corpus's tokens, as the gradient of every step.
 
     All rates begin at 1; a step lowers each by the gradient at the document's domain chances, but not
     below 0.  ``targets`` are scaled to sum to 1 over the domains that the model knows; domains without
-    one get none.  The search ends when no domain is off by more than ``tolerance`` of all tokens.
+    one get none.  The search ends when no domain is off by more than ``tolerance`` of all tokens, or
+    when steps no longer help; domains that are still off are then logged as an error.
     """
-    return _search(cut_lineage(_memberships(docs, model, []).drop("row")), list(model), targets, steps, tolerance)
+    return _search(cut_lineage(_memberships(docs, model, []).drop("row")), list(model), targets, tolerance)
 
 
-def _search(members: DataFrame, names: list[str], targets: dict[str, float], steps: int = 60, tolerance: float = 1e-3) -> list[list[float]]:
+def _search(members: DataFrame, names: list[str], targets: dict[str, float], tolerance: float = 1e-3) -> list[list[float]]:
     wanted = [max(targets.get(d, 0.0), 0.0) for d in names]
     if sum(wanted) <= 0:
         return []
     chance = [F.col(f"p{i}") for i in range(len(names))]
     current = members.drop("row").withColumn("rate", F.lit(1.0))
-    pairs = [(i, j) for i in range(len(names)) for j in range(len(names))]
     sums = lambda values: [x or 0.0 for x in current.agg(*map(F.sum, values)).first()]
-    total, *moments = sums([F.col("n_tokens"), *(F.col("n_tokens") * chance[i] * chance[j] for i, j in pairs)])
-    # The largest row sum of the moments bounds their greatest eigenvalue, so no step overshoots.
-    pace = 1 / max(max(sum(moments[i * len(names):(i + 1) * len(names)]) for i in range(len(names))), 1e-9)
+    got = sums([F.col("n_tokens") * c for c in chance])
+    total = sum(got)
+    # A domain's tokens are the row sum of its moments with all domains: steps scaled by them never overshoot.
+    # Hardly any text may belong to a domain; its target is out of reach, and no step should chase it.
+    pace = [1 / own if own > tolerance * total else 0.0 for own in got]
     found: list[list[float]] = []
-    for step in range(steps):
-        off = [got - total * w / sum(wanted) for got, w in zip(sums([F.col("rate") * F.col("n_tokens") * c for c in chance]), wanted, strict=True)]
-        if max(map(abs, off)) <= tolerance * total:
-            break
-        found.append([pace * o for o in off])
+    errors: list[float] = []
+    while True:
+        off = [g - total * w / sum(wanted) for g, w in zip(got, wanted, strict=True)]
+        errors.append(sum(p * o * o for p, o in zip(pace, off, strict=True)))
+        missed = [i for i, o in enumerate(off) if abs(o) > tolerance * total]
+        stalled = len(errors) > PATIENCE and errors[-1] > 0.98 * errors[-1 - PATIENCE]
+        if stalled or not any(pace[i] for i in missed):
+            if missed:
+                logger.error("No rates found that give these domains their share of tokens: %s",
+                             ", ".join(f"{names[i]} {got[i] / total:.4f} (wanted {wanted[i] / sum(wanted):.4f})" for i in missed))
+            return found
+        found.append([p * o for p, o in zip(pace, off, strict=True)])
         current = current.withColumn("rate", _lowered(F.col("rate"), [F.lit(g) for g in found[-1]], chance))
-        if step % 20 == 19:
+        if len(found) % 20 == 0:
             current = cut_lineage(current)
-    return found
+        got = sums([F.col("rate") * F.col("n_tokens") * c for c in chance])
 
 
 def _lowered(rate: Column, gradient: list[Column], chance: list[Column]) -> Column:

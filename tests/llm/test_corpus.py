@@ -161,6 +161,22 @@ def test_domains_are_learned_from_words_and_repetition(spark):
         assert sum(r.mix.rate * r.mix.n_tokens for r in mixed if r.domain == domain) / total == pytest.approx(share, abs=0.03)
 
 
+def test_rates_are_searched_until_the_mix_is_met_or_out_of_reach(spark, caplog):
+    words = {"a": "one two", "b": "three four", "c": "five six"}
+    labelled = spark.createDataFrame([(i, words["abc"[i % 3]], "abc"[i % 3]) for i in range(60)], "doc_id long, text string, domain string")
+    model = mixing.train_domains(labelled)
+    docs = table(spark, *((i, words["a" if i % 50 else "b" if i % 100 else "c"]) for i in range(2000)))
+    wanted = {"a": 0.2, "b": 0.5, "c": 0.3}
+
+    def shares(docs):
+        mixed = mixing.with_rates(docs, model, mixing.fit_rates(docs, model, wanted)).select("mix.*").collect()
+        return {d: sum(r.rate * r.n_tokens for r in mixed if r.domain == d) / sum(r.n_tokens for r in mixed) for d in words}
+
+    assert shares(docs) == pytest.approx(wanted, abs=0.01) and not caplog.records
+    assert shares(docs.filter("doc_id % 100 != 0"))["b"] == pytest.approx(0.5, abs=0.01)
+    assert [r.levelname for r in caplog.records] == ["ERROR"] and "c 0.0" in caplog.text
+
+
 def test_spliced_counts_equal_whole_ones(spark):
     from tokenizers import Tokenizer
 
