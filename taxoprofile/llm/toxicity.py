@@ -68,9 +68,11 @@ def _count_features(batches):
                     names=["feature", "docs", "toxic_docs"])
 
 
-def telling_features(sample: DataFrame, limit: int = 4096, least_strength: float = 5.5) -> np.ndarray:
-    """Features most of whose texts are toxic: the ``limit`` strongest of at least ``least_strength``.
+def telling_features(sample: DataFrame, limit: int = 4096, least_toxic: int = 3, least_share: float = 0.5) -> np.ndarray:
+    """Features most of whose texts are toxic, the ``limit`` strongest of them.
 
+    At least ``least_toxic`` toxic texts have the feature, and the share of toxic texts among all that
+    have it, with one average text added, is over ``least_share``; neither depends on the sample's size.
     Strength is the root of the likelihood-ratio statistic of the feature against the label.  Words
     that are only somewhat more frequent in toxic texts would make long clean texts look toxic.
     """
@@ -80,11 +82,11 @@ def telling_features(sample: DataFrame, limit: int = 4096, least_strength: float
     cells = ((with_bad, F.col("docs") * bad / n), (with_good, F.col("docs") * (n - bad) / n),
              (bad - with_bad, (n - F.col("docs")) * bad / n), (n - bad - with_good, (n - F.col("docs")) * (n - bad) / n))
     ratio = sum(F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
-    strength = F.when(with_bad > with_good, F.sqrt(F.greatest(ratio, F.lit(0.0))))
+    telling = (with_bad >= least_toxic) & ((with_bad + bad / n) / (F.col("docs") + 1) > least_share)
     rows = (
         sample.mapInArrow(_count_features, "feature long, docs long, toxic_docs long")
         .groupBy("feature").agg(F.sum("docs").alias("docs"), F.sum("toxic_docs").alias("bad"))
-        .select("feature", strength.alias("strength")).filter(F.col("strength") >= least_strength)
+        .filter(telling).select("feature", F.sqrt(F.greatest(ratio, F.lit(0.0))).alias("strength"))
         .orderBy(F.desc("strength"), "feature").limit(limit).collect()
     )
     return np.sort(np.array([r["feature"] for r in rows], dtype=np.int64).view(np.uint64))
@@ -110,9 +112,10 @@ def _training_rows(known: np.ndarray):
 
 
 def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, n_features: int,
-                steps: int = 600, rate: float = 0.1, penalty: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
+                steps: int = 600, rate: float = 0.1, penalty: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds that maximise the likelihood of ``grades`` (0, 1, ...), by Adam.
 
+    ``penalty`` on squared weights counts once for the whole sample, so it holds back features of few texts.
     ``rows``, ``columns`` and ``values`` are the sparse feature matrix.  Grade k has probability
     F(t[k+1] - s) - F(t[k] - s), with F the logistic function; gaps between thresholds stay positive.
     """
@@ -128,7 +131,7 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grade
         by_s = (1 - upper - lower) / n
         by_t = np.bincount(grades + 1, weights=-upper * (1 - upper) / p / n, minlength=top + 2) + np.bincount(grades, weights=lower * (1 - lower) / p / n, minlength=top + 2)
         by_t = by_t[1:top + 1]
-        slopes = (np.bincount(columns, weights=values * by_s[rows], minlength=n_features) + penalty * weights, np.array([by_t.sum()]),
+        slopes = (np.bincount(columns, weights=values * by_s[rows], minlength=n_features) + penalty / n * weights, np.array([by_t.sum()]),
                   np.array([by_t[k + 1:].sum() for k in range(top - 1)]) * np.exp(gaps) if top > 1 else gaps)
         for param, slope, (m, v) in zip((weights, first, gaps), slopes, state, strict=True):
             m += 0.1 * (slope - m)

@@ -128,6 +128,16 @@ def test_toxicity_grades_by_labelled_words(spark):
     assert toxicity.drop_toxic(docs, toxicity.train(docs, labels.limit(0))).count() == 81
 
 
+def test_few_labelled_texts_are_enough_to_find_insults(spark):
+    rng, plain, insults = random.Random(7), [f"w{i}" for i in range(200)], ["moron", "scum", "clown"]
+    # made-up texts: every eighth holds one of three insults
+    rows = [(i, " ".join(rng.choices(plain, k=40) + ([insults[i // 8 % 3]] if i % 8 == 0 else []))) for i in range(192)]
+    docs = table(spark, *rows)
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(96)], "doc_id long, toxic int")
+    found = toxicity.grade_texts(docs.filter("doc_id >= 96"), toxicity.train(docs, labels)).collect()
+    assert sum(r.toxic for r in found if r.doc_id % 8 == 0) >= 11 and sum(r.toxic for r in found if r.doc_id % 8) <= 2
+
+
 def test_rates_reach_the_wanted_mix(spark):
     docs = table(spark, *((i, "!! wow !! now !!" if i % 4 else "the thing that they think") for i in range(40)), (50, None))
     labelled = docs.selectExpr("doc_id", "text", "if(doc_id % 4 = 0, 'calm', 'loud') domain").filter("doc_id < 40")
