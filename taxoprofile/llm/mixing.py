@@ -52,28 +52,31 @@ def token_count(text: Column) -> Column:
     return F.when(text == "", 0.0).otherwise(_bytes_of(text, " ") + _bytes_of(text, "\n") + 1.0)
 
 
-def train_domains(labelled: DataFrame, max_documents: int = 20_000) -> Domains:
+def train_domains(labelled: DataFrame, max_documents: int = 20_000, max_bytes: int = 100_000_000) -> Domains:
     """Bias and weights of every domain, learned from the words of labelled documents.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``domain``; rows with nulls are left out and about
-    ``max_documents`` are used at most.
+    ``labelled`` has ``doc_id``, ``text`` and ``domain``; rows with nulls are left out.  At most about
+    ``max_documents`` are used, fewer where their texts would hold more than ``max_bytes``, so that
+    the shares of their traits fit the driver at any size of corpus.
     """
-    rows = bounded_sample(labelled.filter("text is not null and domain is not null").select("doc_id", "text", "domain"), "doc_id", max_documents)
+    rows = labelled.filter("text is not null and domain is not null").select("doc_id", "text", "domain")
+    mean = rows.agg(F.avg(F.octet_length("text"))).first()[0] or 1.0
+    rows = bounded_sample(rows, "doc_id", max(1, min(max_documents, int(max_bytes / max(mean, 1.0)))))
+    whole = F.aggregate("counts", F.lit(0), lambda total, c: total + c["n"])
     found = (
         rows.select(F.xxhash64("doc_id", "text").alias("key"), "domain", traits(F.col("text")).alias("traits")).repartition("key")
         .select("key", "domain", F.explode("traits").alias("trait")).groupBy("key", "domain", "trait").agg(F.count("*").cast("int").alias("n"))
-        .groupBy("key", "domain").agg(F.collect_list(F.struct("trait", "n")).alias("counts"))
-        .select("key", "domain", F.col("counts.trait").alias("traits"), F.col("counts.n").alias("counts")).toArrow().sort_by([("key", "ascending"), ("domain", "ascending")])
+        .groupBy("key", "domain").agg(F.collect_list(F.struct("trait", "n")).alias("counts")).withColumn("whole", whole)
+        .select("key", "domain", F.col("counts.trait").cast("array<smallint>").alias("traits"),
+                F.transform("counts", lambda c: (c["n"] / F.col("whole") + F.when(c["trait"] >= WORDS, 1).otherwise(0)).cast("float")).alias("values"))
+        .orderBy("key", "domain").drop("key").toArrow()
     )
     if not found.num_rows:
         return {}
     names, domains = np.unique(found["domain"].to_pylist(), return_inverse=True)
     lists = found["traits"].combine_chunks()
-    sizes = np.asarray(lists.value_lengths())
-    columns, counts = np.asarray(lists.flatten()), np.asarray(found["counts"].combine_chunks().flatten()).astype(float)
-    rows_of = np.repeat(np.arange(len(sizes)), sizes)
-    values = counts / np.bincount(rows_of, weights=counts)[rows_of] + (columns >= WORDS)
-    bias, weights = fit_softmax(np.concatenate([[0], np.cumsum(sizes)]), columns, values, domains, len(names))
+    offsets = np.concatenate([[0], np.cumsum(np.asarray(lists.value_lengths()))])
+    bias, weights = fit_softmax(offsets, np.asarray(lists.flatten()), np.asarray(found["values"].combine_chunks().flatten()), domains, len(names))
     bias, weights = bias - bias[0], weights - weights[0]  # only differences count, so the first domain needs no sums
     return {str(d): (float(b), w.round(4).tolist()) for d, b, w in zip(names, bias, weights, strict=True)}
 

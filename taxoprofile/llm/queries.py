@@ -82,7 +82,7 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def domain_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled documents with their domain: ``low`` if quality is 0, else their language."""
     known = labels.filter("quality is not null").select("doc_id", "quality")
-    return docs.join(known, "doc_id").select("doc_id", "text", F.when(F.col("quality") == 0, "low").otherwise(F.col("lang")).alias("domain"))
+    return docs.select("doc_id", "text", "lang").join(known, "doc_id").select("doc_id", "text", F.when(F.col("quality") == 0, "low").otherwise(F.col("lang")).alias("domain"))
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:
