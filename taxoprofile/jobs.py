@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.minimizer import MinimizerParams
-from .operators import abundance, classify, kmers, library, merge, qc, ranks, report, runs
+from .operators import abundance, align, ancient, classify, kmers, library, merge, qc, ranks, report, runs, spectrum
 from .operators import lineage as lineage_ops
 from .plans import profile
 from .plans.reference import Reference
-from .session import scratch_dir
+from .session import cut_lineage, scratch_dir
 from .sinks import stage
 from .sources import fastq, reports, stage_tables
 from .tables import Tables
@@ -77,6 +77,11 @@ def kmer_matrix_wide(spark: SparkSession, folder: str, min_k: int = 20, step: in
     return qc.kmer_matrix_wide(length_histogram(spark, folder).cache(), min_k, step)
 
 
+def kmer_spectrum(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
+    """How many k-mers of each sample's reads occur once, twice and so on."""
+    return spectrum.kmer_spectrum(read_fastq(spark, folder), k)
+
+
 # ---------------------------------------------------------------- stored abundance tables and merging
 
 def read_abundance(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,6 +309,12 @@ def classify_reads(spark: SparkSession, folder: str, build: str = "panel_all_k30
     return classify.classify(hits, ref.lineage, min_hit_groups)
 
 
+def read_confidence(spark: SparkSession, folder: str, build: str = "panel_all_k30", threshold: float = 0.5, min_hit_groups: int = 2) -> DataFrame:
+    """Support of every read's taxon by its k-mers, and the taxon left at a confidence threshold."""
+    ref, hits = _read_hits(spark, folder, build)
+    return classify.read_confidence(hits, ref.lineage, threshold, min_hit_groups)
+
+
 def hit_runs(spark: SparkSession, folder: str, build: str = "panel_all_k30") -> DataFrame:
     """Run-length text of each read's k-mer hits."""
     _, hits = _read_hits(spark, folder, build)
@@ -317,6 +328,25 @@ def read_table_text(spark: SparkSession, folder: str, build: str = "panel_all_k3
     return classify.read_table_text(classify.classify(hits, ref.lineage, min_hit_groups), classify.hit_runs(hits))
 
 
+# ---------------------------------------------------------------- similarity search
+
+def align_reads(spark: SparkSession, folder: str) -> DataFrame:
+    """Where in the reference genomes each read lies, and with how many mismatches."""
+    return align.align_reads(read_fastq(spark, folder), read_fasta(spark, folder))
+
+
+def damage_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Damage curve of each sample: C read as T near read starts, G read as A near read ends."""
+    aligned = align.align_reads(read_fastq(spark, folder), read_fasta(spark, folder), keep=["bases", "target_bases"])
+    return ancient.damage_profile(cut_lineage(aligned))
+
+
+def authenticate_genomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Evidence per sample and genome that the organism is present and old: reads, coverage, damage."""
+    fasta = read_fasta(spark, folder)
+    return ancient.authenticate_genomes(align.align_reads(read_fastq(spark, folder), fasta, keep=["bases", "target_bases"]), fasta)
+
+
 # ---------------------------------------------------------------- clade reports
 
 def _classified(spark: SparkSession, folder: str, build: str = "panel_all_k30", min_hit_groups: int = 2):

@@ -84,28 +84,52 @@ def winner(items: Column) -> Column:
     return _resolve(F.filter(scored, lambda x: x["score"] == best))
 
 
-def classify(hits: DataFrame, lineage: DataFrame, min_hit_groups: int = 2) -> DataFrame:
-    """``sample_id, file, record_no, read_id, status, tax_id, length`` for every read."""
+def score_reads(hits: DataFrame, lineage: DataFrame, min_hit_groups: int = 2) -> DataFrame:
+    """One row per read: READ_COLS, ``items`` (tax_id, hits, path of each taxon hit), ``kmers`` that aren't ambiguous, and ``tax_id``.
+
+    ``tax_id`` is the winner, 0 for a read with no hits or fewer than ``min_hit_groups`` groups of them.
+    """
     # One exchange on the read key serves both per-read aggregates below.
-    per_taxon = hits.repartition(*READ_KEY).groupBy(*READ_KEY, "sample_id", "read_id", "length", "tax_id").agg(
+    per_taxon = hits.repartition(*READ_KEY).groupBy(*READ_COLS, "tax_id").agg(
         F.sum("n").alias("hits"),
         F.sum((F.col("new_group") & (F.col("tax_id") > 0)).cast("int")).alias("groups"),
     )
     paths = broadcast_if_small(lineage.select("tax_id", "path"))
     with_paths = per_taxon.join(paths, "tax_id", "left")
     item = F.when(F.col("tax_id") > 0, F.struct("tax_id", F.col("hits").cast("bigint").alias("hits"), "path"))
-    per_read = with_paths.groupBy(*READ_KEY, "sample_id", "read_id", "length").agg(
-        F.collect_list(item).alias("_items"), F.sum("groups").alias("_groups")
-    )
-    per_read = with_winner(per_read, "_items", "_won")
-    won = F.col("_won")
-    classified = (F.size("_items") > 0) & (F.col("_groups") >= min_hit_groups)
-    return per_read.select(
-        "sample_id", "file", "record_no", "read_id",
-        F.when(classified, F.lit("C")).otherwise(F.lit("U")).alias("status"),
-        F.when(classified, won).otherwise(F.lit(0)).cast("bigint").alias("tax_id"),
-        "length",
+    known = F.when(F.col("tax_id").isNotNull(), F.col("hits"))
+    per_read = with_paths.groupBy(*READ_COLS).agg(
+        F.collect_list(item).alias("items"), F.sum("groups").alias("_groups"), F.coalesce(F.sum(known), F.lit(0)).cast("bigint").alias("kmers")
     )
+    classified = (F.size("items") > 0) & (F.col("_groups") >= min_hit_groups)
+    return with_winner(per_read, "items", "_won").select(
+        *READ_COLS, "items", "kmers", F.when(classified, F.col("_won")).otherwise(F.lit(0)).cast("bigint").alias("tax_id"))
+
+
+def classify(hits: DataFrame, lineage: DataFrame, min_hit_groups: int = 2) -> DataFrame:
+    """``sample_id, file, record_no, read_id, status, tax_id, length`` for every read."""
+    status = F.when(F.col("tax_id") > 0, F.lit("C")).otherwise(F.lit("U"))
+    return score_reads(hits, lineage, min_hit_groups).select("sample_id", "file", "record_no", "read_id", status.alias("status"), "tax_id", "length")
+
+
+def read_confidence(hits: DataFrame, lineage: DataFrame, threshold: float = 0.5, min_hit_groups: int = 2) -> DataFrame:
+    """How well a read's k-mers support its taxon, and the taxon that stays at a confidence threshold.
+
+    ``confidence`` is the share of the read's k-mers that hit its taxon or a descendant, and
+    ``lineage_share`` that of those that hit the taxon or an ancestor.  ``confident_tax_id`` is the
+    deepest taxon from the root to the read's own whose clade has at least ``threshold`` of the k-mers, else 0.
+    """
+    total = lambda chosen: F.aggregate(F.filter("items", chosen), F.lit(0).cast("bigint"), lambda n, item: n + item["hits"])
+    clade = lambda taxon: total(lambda item: F.array_contains(item["path"], taxon))
+    under = F.get(F.filter("items", lambda item: F.array_contains(item["path"], F.col("tax_id"))), F.lit(0))["path"]
+    # The path down to the winner, as any taxon hit below it has it.
+    with_path = score_reads(hits, lineage, min_hit_groups).withColumn("_path", F.when(F.col("tax_id") > 0, F.slice(under, F.lit(1), F.array_position(under, F.col("tax_id")).cast("int"))))
+    share = lambda n: F.when(F.col("tax_id") > 0, n / F.col("kmers")).otherwise(F.lit(0.0))
+    firm = F.filter("_path", lambda taxon: clade(taxon) >= threshold * F.col("kmers"))
+    return with_path.select(
+        "sample_id", *READ_KEY, "tax_id", "kmers", share(clade(F.col("tax_id"))).alias("confidence"),
+        share(total(lambda item: F.array_contains("_path", item["tax_id"]))).alias("lineage_share"),
+        F.coalesce(F.try_element_at(firm, F.lit(-1)), F.lit(0)).cast("bigint").alias("confident_tax_id"))
 
 
 def hit_runs(hits: DataFrame) -> DataFrame:
