@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.minimizer import MinimizerParams
-from .operators import abundance, align, ancient, classify, kmers, library, merge, qc, ranks, report, runs, spectrum
+from .operators import abundance, align, ancient, classify, compare, kmers, library, merge, pairs, qc, ranks, report, runs, spectrum
 from .operators import lineage as lineage_ops
 from .plans import profile
 from .plans.reference import Reference
@@ -141,6 +141,16 @@ def order_merged_rows(spark: SparkSession, folder: str, min_abd: float = 0.001)
     return merge.order_merged_rows(merge_by_rank(spark, folder, min_abd))
 
 
+def sample_diversity(spark: SparkSession, folder: str, min_abd: float = 0.001) -> DataFrame:
+    """Richness and Shannon diversity of every sample at each rank."""
+    return compare.sample_diversity(merge_by_rank(spark, folder, min_abd))
+
+
+def compare_samples(spark: SparkSession, folder: str, min_abd: float = 0.001) -> DataFrame:
+    """Shared taxa and distances of every two samples at each rank."""
+    return compare.compare_samples(merge_by_rank(spark, folder, min_abd))
+
+
 def abundance_matrix_wide(spark: SparkSession, folder: str, min_abd: float = 0.001) -> DataFrame:
     """Wide merged matrix per rank: one column per sample, sorted."""
     labels = _abundance_samples(spark, folder)
@@ -278,6 +288,19 @@ def sequence_catalog(spark: SparkSession, folder: str, out_dir: str | None = Non
     return stored
 
 
+def fetch_sequences(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Sequences whose id the accession map names, fetched from the stored sequence database.
+
+    Also stores the ids that the database lacks.
+    """
+    ref, out = Reference(spark, folder), out_dir or scratch_dir(spark, "sequences")
+    table, _ = library.sequence_catalog(ref.fasta, ref.catalog)
+    stage.write_sequence_store(table.join(ref.fasta.select("genome", "seq_id", "sequence"), ["genome", "seq_id"]), f"{out}/store")
+    found, missing = stage_tables.fetch_sequences(spark, f"{out}/store", ref.t.accession_taxa.select(F.col("accession_version").alias("seq_id")))
+    stage.write_stage(missing, out, "missing_ids")
+    return found.select("genome", "seq_id", "length", "tax_id", "title", "sequence")
+
+
 def spaced_minimizers(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical spaced minimizer of every k-mer of every genome sequence."""
     return kmers.spaced_minimizers(Reference(spark, folder).fasta, MinimizerParams())
@@ -315,6 +338,39 @@ def read_confidence(spark: SparkSession, folder: str, build: str = "panel_all_k3
     return classify.read_confidence(hits, ref.lineage, threshold, min_hit_groups)
 
 
+def classify_reads_paired(spark: SparkSession, folder: str, build: str = "panel_all_k30", min_hit_groups: int = 2, out_dir: str | None = None) -> DataFrame:
+    """Best-scoring taxon of every pair of mates, from the k-mers of both; stores the records set aside, with reasons."""
+    ref, out = Reference(spark, folder), out_dir or scratch_dir(spark, "paired")
+    params, _ = ref.params_of(build)
+    records = ref.t.paired_fastq_records
+    pairs.check_sample_ids(records)
+    joined = cut_lineage(pairs.join_mates(records))
+    stage.write_stage(pairs.set_aside(joined), out, "set_aside")
+    hits = classify.read_hits(pairs.pair_reads(joined), ref.build_index(build), params, pairs.PAIR_COLS)
+    scored = classify.score_reads(hits, ref.lineage, min_hit_groups, pairs.PAIR_COLS)
+    return scored.select("sample_id", "file", "record_no", "read_id", F.when(F.col("tax_id") > 0, "C").otherwise("U").alias("status"), "tax_id", "length1", "length2")
+
+
+def compare_builds(spark: SparkSession, folder: str, baseline: str = "panel_all_k30", min_hit_groups: int = 2) -> DataFrame:
+    """How every valid build changes the assignments of each sample's reads from the baseline build's."""
+    ref, reads = Reference(spark, folder), read_fastq(spark, folder)
+    rows = ref.membership().select("build", "k", "l", "s").distinct().collect()
+    params = {r["build"]: MinimizerParams(r["k"], r["l"], r["s"]) for r in rows}
+    classified = compare.classify_by_builds(reads, cut_lineage(ref.index()), params, ref.lineage, min_hit_groups)
+    return compare.compare_builds(reads, classified, baseline, list(params), ref.lineage)
+
+
+def extract_reads_by_genus(spark: SparkSession, folder: str, build: str = "panel_all_k30", out_dir: str | None = None) -> DataFrame:
+    """The classified reads of every sample with their genus; writes one FASTQ file per sample and genus."""
+    ref, classified = _classified(spark, folder, build)
+    genus = ranks.taxa_at(ref.lineage, "genus").withColumnRenamed("at_rank", "genus_tax_id")
+    texts = read_fastq(spark, folder).select("file", "record_no", "header", "sequence", "quality")
+    found = classified.filter("status = 'C'").select("sample_id", "file", "record_no", "tax_id").join(genus, "tax_id").join(texts, ["file", "record_no"])
+    found = cut_lineage(found.select("sample_id", "genus_tax_id", "file", "record_no", "tax_id", "header", "sequence", "quality"))
+    stage.write_fastq(found, f"{out_dir or scratch_dir(spark, 'genera')}/reads", ["sample_id", "genus_tax_id"])
+    return found
+
+
 def hit_runs(spark: SparkSession, folder: str, build: str = "panel_all_k30") -> DataFrame:
     """Run-length text of each read's k-mer hits."""
     _, hits = _read_hits(spark, folder, build)

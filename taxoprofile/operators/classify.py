@@ -7,6 +7,8 @@ follows runs without another shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,19 +24,19 @@ READ_COLS = ["sample_id", "file", "record_no", "read_id", "length"]
 INDEX_BROADCAST_ROWS = 8_000_000
 
 
-def read_hits(reads: DataFrame, index: DataFrame, params: MinimizerParams) -> DataFrame:
+def read_hits(reads: DataFrame, index: DataFrame, params: MinimizerParams, read_cols: Sequence[str] = READ_COLS) -> DataFrame:
     """Minimizer runs of every read with the index taxon of each run.
 
-    Columns ``*READ_COLS, start, n, minimizer, new_group, tax_id``: ``tax_id`` is null for
+    Columns ``*read_cols, start, n, minimizer, new_group, tax_id``: ``tax_id`` is null for
     ambiguous runs and 0 for minimizers absent from the index.  A read shorter than k
     keeps one run with ``n = 0``.
     """
-    src = reads.select(*READ_COLS, F.upper("sequence").alias("sequence"))
-    segs = minimizer_segments(src, params, READ_COLS, keep_empty=True)
+    src = reads.select(*read_cols, F.upper("sequence").alias("sequence"))
+    segs = minimizer_segments(src, params, read_cols, keep_empty=True)
     idx = broadcast_if_small(index.select("minimizer", F.col("tax_id").alias("_hit")), INDEX_BROADCAST_ROWS)
     joined = segs.join(idx, "minimizer", "left")
     tax = F.when(F.col("minimizer").isNull(), F.lit(None).cast("bigint")).otherwise(F.coalesce("_hit", F.lit(0)))
-    return joined.select(*READ_COLS, "start", "n", "minimizer", "new_group", tax.alias("tax_id"))
+    return joined.select(*read_cols, "start", "n", "minimizer", "new_group", tax.alias("tax_id"))
 
 
 def lookup_minimizers(hits: DataFrame) -> DataFrame:
@@ -84,13 +86,14 @@ def winner(items: Column) -> Column:
     return _resolve(F.filter(scored, lambda x: x["score"] == best))
 
 
-def score_reads(hits: DataFrame, lineage: DataFrame, min_hit_groups: int = 2) -> DataFrame:
-    """One row per read: READ_COLS, ``items`` (tax_id, hits, path of each taxon hit), ``kmers`` that aren't ambiguous, and ``tax_id``.
+def score_reads(hits: DataFrame, lineage: DataFrame, min_hit_groups: int = 2, read_cols: Sequence[str] = READ_COLS) -> DataFrame:
+    """One row per read: ``read_cols``, ``items`` (tax_id, hits, path of each taxon hit), ``kmers`` that aren't ambiguous, and ``tax_id``.
 
     ``tax_id`` is the winner, 0 for a read with no hits or fewer than ``min_hit_groups`` groups of them.
+    Rows equal in ``read_cols`` are scored together, so two mates or several builds can share a pass.
     """
     # One exchange on the read key serves both per-read aggregates below.
-    per_taxon = hits.repartition(*READ_KEY).groupBy(*READ_COLS, "tax_id").agg(
+    per_taxon = hits.repartition(*READ_KEY).groupBy(*read_cols, "tax_id").agg(
         F.sum("n").alias("hits"),
         F.sum((F.col("new_group") & (F.col("tax_id") > 0)).cast("int")).alias("groups"),
     )
@@ -98,12 +101,12 @@ def score_reads(hits: DataFrame, lineage: DataFrame, min_hit_groups: int = 2) ->
     with_paths = per_taxon.join(paths, "tax_id", "left")
     item = F.when(F.col("tax_id") > 0, F.struct("tax_id", F.col("hits").cast("bigint").alias("hits"), "path"))
     known = F.when(F.col("tax_id").isNotNull(), F.col("hits"))
-    per_read = with_paths.groupBy(*READ_COLS).agg(
+    per_read = with_paths.groupBy(*read_cols).agg(
         F.collect_list(item).alias("items"), F.sum("groups").alias("_groups"), F.coalesce(F.sum(known), F.lit(0)).cast("bigint").alias("kmers")
     )
     classified = (F.size("items") > 0) & (F.col("_groups") >= min_hit_groups)
     return with_winner(per_read, "items", "_won").select(
-        *READ_COLS, "items", "kmers", F.when(classified, F.col("_won")).otherwise(F.lit(0)).cast("bigint").alias("tax_id"))
+        *read_cols, "items", "kmers", F.when(classified, F.col("_won")).otherwise(F.lit(0)).cast("bigint").alias("tax_id"))
 
 
 def classify(hits: DataFrame, lineage: DataFrame, min_hit_groups: int = 2) -> DataFrame:

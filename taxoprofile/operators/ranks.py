@@ -43,3 +43,10 @@ def expand_ranks(samples: DataFrame, ranks: Sequence[str] = DEFAULT_RANKS) -> Da
     """Every sample paired with every rank (and its code), by exploding a literal list."""
     pairs = F.array(*[F.struct(F.lit(r).alias("rank"), F.lit(rank_code(r)).alias("rank_code")) for r in ranks])
     return samples.select("sample_id", F.inline(pairs))
+
+
+def taxa_at(lineage: DataFrame, rank: str) -> DataFrame:
+    """``tax_id, at_rank``: for each taxon the deepest one of ``rank`` on its path, itself included; taxa without one are left out."""
+    steps = lineage.select("tax_id", F.posexplode("path").alias("depth", "at_rank"))
+    named = lineage.filter(F.col("rank") == rank).select(F.col("tax_id").alias("at_rank"))
+    return steps.join(named, "at_rank").groupBy("tax_id").agg(F.max_by("at_rank", "depth").alias("at_rank"))

@@ -149,3 +149,28 @@ def write_fasta(lines: DataFrame, path: str) -> None:
     """One text file per genome folder, lines in order."""
     (lines.repartition("genome").sortWithinPartitions("genome", "line_no").select("genome", "line")
           .withColumnRenamed("line", "value").write.mode("overwrite").partitionBy("genome").text(path))
+
+
+def write_fastq(reads: DataFrame, path: str, keys: list[str]) -> None:
+    """Four-line records of ``header, sequence, quality``, gzipped, one file per folder of ``keys``.
+
+    Rows arrive sorted by key, so a task has one file open at a time.
+    """
+    record = F.concat_ws("\n", F.concat(F.lit("@"), "header"), "sequence", F.lit("+"), "quality").alias("value")
+    (reads.repartition(*keys).sortWithinPartitions(*keys, "file", "record_no").select(*keys, record)
+          .write.mode("overwrite").partitionBy(*keys).option("compression", "gzip").text(path))
+
+
+#: Folders that a sequence store is dealt into by the sequences' ids.
+SHELVES = 256
+
+
+def shelf(seq_id: F.Column) -> F.Column:
+    """Folder of a sequence store that holds ``seq_id``."""
+    return F.pmod(F.crc32(seq_id), F.lit(SHELVES)).cast("int")
+
+
+def write_sequence_store(sequences: DataFrame, path: str) -> None:
+    """Store sequences by shelf, each sorted by ``seq_id``, so that a lookup opens only the shelves it needs."""
+    (sequences.withColumn("shelf", shelf(F.col("seq_id"))).repartition("shelf").sortWithinPartitions("shelf", "seq_id")
+              .write.mode("overwrite").partitionBy("shelf").parquet(path))

@@ -37,7 +37,8 @@ def _failed_rule(header: Column, sequence: Column, quality: Column) -> Column:
     )
 
 
-def _with_rule(records: DataFrame) -> DataFrame:
+def validated(records: DataFrame) -> DataFrame:
+    """Every record once, cleaned, with the first rule it breaks in ``reason``, null if none."""
     c = _cleaned(records)
     return c.withColumn("reason", _failed_rule(F.col("header"), F.col("sequence"), F.col("quality")))
 
@@ -52,7 +53,7 @@ def read_fastq(records: DataFrame, sample_id: Column | None = None, check_ids: b
     if check_ids:
         files = records.select("file").distinct().select("file", naming.alias("sample_id"))
         check_unique_sample_ids(files.filter(F.col("sample_id").isNotNull()))
-    rows = _with_rule(records).filter(F.col("reason").isNull())
+    rows = validated(records).filter(F.col("reason").isNull())
     return rows.select(
         naming.alias("sample_id"),
         "file",
@@ -68,7 +69,7 @@ def read_fastq(records: DataFrame, sample_id: Column | None = None, check_ids: b
 def quarantined_records(records: DataFrame) -> DataFrame:
     """Records that fail validation, with the first rule each breaks and their field lengths."""
     return (
-        _with_rule(records)
+        validated(records)
         .filter(F.col("reason").isNotNull())
         .select(
             "file",

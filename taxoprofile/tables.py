@@ -15,6 +15,7 @@ RAW_TABLES = (
     "clade_reports",
     "abundance_rows",
     "run_notes",
+    "paired_fastq_records",
 )
 
 
