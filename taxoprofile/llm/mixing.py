@@ -62,14 +62,13 @@ def train_domains(labelled: DataFrame, max_documents: int = 20_000, max_bytes: i
     rows = labelled.filter("text is not null and domain is not null").select("doc_id", "text", "domain")
     mean = rows.agg(F.avg(F.octet_length("text"))).first()[0] or 1.0
     rows = bounded_sample(rows, "doc_id", max(1, min(max_documents, int(max_bytes / max(mean, 1.0)))))
-    whole = F.aggregate("counts", F.lit(0), lambda total, c: total + c["n"])
     found = (
         rows.select(F.xxhash64("doc_id", "text").alias("key"), "domain", traits(F.col("text")).alias("traits")).repartition("key")
         .select("key", "domain", F.explode("traits").alias("trait")).groupBy("key", "domain", "trait").agg(F.count("*").cast("int").alias("n"))
-        .groupBy("key", "domain").agg(F.collect_list(F.struct("trait", "n")).alias("counts")).withColumn("whole", whole)
+        .groupBy("key", "domain").agg(F.collect_list(F.struct("trait", "n")).alias("counts"), F.sum("n").alias("whole"))
         .select("key", "domain", F.col("counts.trait").cast("array<smallint>").alias("traits"),
                 F.transform("counts", lambda c: (c["n"] / F.col("whole") + F.when(c["trait"] >= WORDS, 1).otherwise(0)).cast("float")).alias("values"))
-        .orderBy("key", "domain").drop("key").toArrow()
+        .repartition(1).sortWithinPartitions("key", "domain").drop("key").toArrow()
     )
     if not found.num_rows:
         return {}
