@@ -52,24 +52,24 @@ def token_count(text: Column) -> Column:
     return F.when(text == "", 0.0).otherwise(_bytes_of(text, " ") + _bytes_of(text, "\n") + 1.0)
 
 
-def train_domains(labelled: DataFrame, max_documents: int = 20_000, max_bytes: int = 100_000_000) -> Domains:
+def train_domains(labelled: DataFrame, max_documents: int = 20_000, max_traits: int = 20_000_000) -> Domains:
     """Bias and weights of every domain, learned from the words of labelled documents.
 
     ``labelled`` has ``doc_id``, ``text`` and ``domain``; rows with nulls are left out.  At most about
-    ``max_documents`` are used, fewer where their texts would hold more than ``max_bytes``, so that
-    the shares of their traits fit the driver at any size of corpus.
+    ``max_documents`` are used, fewer where long texts have more than ``max_traits`` different traits
+    in all, so that what reaches the driver fits it at any size of corpus.
     """
-    rows = labelled.filter("text is not null and domain is not null").select("doc_id", "text", "domain")
-    mean = rows.agg(F.avg(F.octet_length("text"))).first()[0] or 1.0
-    rows = bounded_sample(rows, "doc_id", max(1, min(max_documents, int(max_bytes / max(mean, 1.0)))))
-    found = (
+    rows = bounded_sample(labelled.filter("text is not null and domain is not null").select("doc_id", "text", "domain"), "doc_id", max_documents)
+    found = cut_lineage(
         rows.select(F.xxhash64("doc_id", "text").alias("key"), "domain", traits(F.col("text")).alias("traits")).repartition("key")
         .select("key", "domain", F.explode("traits").alias("trait")).groupBy("key", "domain", "trait").agg(F.count("*").cast("int").alias("n"))
         .groupBy("key", "domain").agg(F.collect_list(F.struct("trait", "n")).alias("counts"), F.sum("n").alias("whole"))
         .select("key", "domain", F.col("counts.trait").cast("array<smallint>").alias("traits"),
-                F.transform("counts", lambda c: (c["n"] / F.col("whole") + F.when(c["trait"] >= WORDS, 1).otherwise(0)).cast("float")).alias("values"))
-        .repartition(1).sortWithinPartitions("key", "domain").drop("key").toArrow()
-    )
+                F.transform("counts", lambda c: (c["n"] / F.col("whole") + F.when(c["trait"] >= WORDS, 1).otherwise(0)).cast("float")).alias("values")))
+    total = found.agg(F.sum(F.size("traits"))).first()[0] or 0
+    if total > max_traits:
+        found = found.filter(F.pmod("key", F.lit(1000)) < 1000 * max_traits // total)
+    found = found.repartition(1).sortWithinPartitions("key", "domain").drop("key").toArrow()
     if not found.num_rows:
         return {}
     names, domains = np.unique(found["domain"].to_pylist(), return_inverse=True)
