@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.minimizer import MinimizerParams
-from .operators import abundance, align, ancient, classify, compare, kmers, library, merge, pairs, qc, ranks, report, runs, spectrum
+from .operators import abundance, align, ancient, classify, compare, evidence, fragments, kmers, library, merge, pairs, qc, ranks, report, runs, spectrum
 from .operators import lineage as lineage_ops
 from .plans import profile
 from .plans.reference import Reference
@@ -338,6 +338,14 @@ def read_confidence(spark: SparkSession, folder: str, build: str = "panel_all_k3
     return classify.read_confidence(hits, ref.lineage, threshold, min_hit_groups)
 
 
+def taxon_evidence(spark: SparkSession, folder: str, build: str = "panel_all_k30", min_hit_groups: int = 2) -> DataFrame:
+    """How much of each reported taxon's own part of the index the reads of a sample hit."""
+    ref = Reference(spark, folder)
+    params, _ = ref.params_of(build)
+    index = ref.build_index(build)
+    return evidence.taxon_evidence(classify.read_hits(read_fastq(spark, folder), index, params), index, ref.lineage, min_hit_groups)
+
+
 def classify_reads_paired(spark: SparkSession, folder: str, build: str = "panel_all_k30", min_hit_groups: int = 2, out_dir: str | None = None) -> DataFrame:
     """Best-scoring taxon of every pair of mates, from the k-mers of both; stores the records set aside, with reasons."""
     ref, out = Reference(spark, folder), out_dir or scratch_dir(spark, "paired")
@@ -351,6 +359,20 @@ def classify_reads_paired(spark: SparkSession, folder: str, build: str = "panel_
     return scored.select("sample_id", "file", "record_no", "read_id", F.when(F.col("tax_id") > 0, "C").otherwise("U").alias("status"), "tax_id", "length1", "length2")
 
 
+def prepare_paired_samples(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Paired samples as single reads: overlapping mates joined to whole fragments, PCR copies dropped.
+
+    Writes one FASTQ file per sample, and the records set aside, with reasons.
+    """
+    records, out = Tables(spark, folder).paired_fastq_records, out_dir or scratch_dir(spark, "fragments")
+    pairs.check_sample_ids(records)
+    joined = cut_lineage(fragments.join_overlaps(pairs.join_mates(records)))
+    stage.write_stage(pairs.set_aside(joined), out, "set_aside")
+    found = cut_lineage(fragments.distinct_fragments(joined))
+    stage.write_fastq(found.withColumn("header", F.col("read_id")), f"{out}/reads", ["sample_id"])
+    return found
+
+
 def compare_builds(spark: SparkSession, folder: str, baseline: str = "panel_all_k30", min_hit_groups: int = 2) -> DataFrame:
     """How every valid build changes the assignments of each sample's reads from the baseline build's."""
     ref, reads = Reference(spark, folder), read_fastq(spark, folder)
@@ -391,6 +413,14 @@ def align_reads(spark: SparkSession, folder: str) -> DataFrame:
     return align.align_reads(read_fastq(spark, folder), read_fasta(spark, folder))
 
 
+def verify_classification(spark: SparkSession, folder: str, build: str = "panel_all_k30", min_hit_groups: int = 2) -> DataFrame:
+    """Each read's taxon by k-mers against the taxon of the build's sequences where it really lies."""
+    ref, classified = _classified(spark, folder, build, min_hit_groups)
+    members = ref.membership().filter(F.col("build") == build).select("genome")
+    aligned = evidence.aligned_taxa(read_fastq(spark, folder), ref.library.join(members, "genome", "left_semi"), ref.lineage)
+    return evidence.verify_classification(classified, aligned, ref.lineage)
+
+
 def damage_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Damage curve of each sample: C read as T near read starts, G read as A near read ends."""
     aligned = align.align_reads(read_fastq(spark, folder), read_fasta(spark, folder), keep=["bases", "target_bases"])

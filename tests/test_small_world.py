@@ -101,6 +101,35 @@ def test_builds_are_compared_read_by_read(spark, world, folder, index):
     assert {(r.build, r.sample_id, r.relation): r.reads for r in jobs.compare_builds(spark, folder).collect()} == expected
 
 
+def test_evidence_counts_what_each_clade_hits(spark, world, folder, index):
+    reads, kmers, met = Counter(), Counter(), defaultdict(set)
+    for (file, _), seq in sw.reads_of(world).items():
+        sample = file[-8:-6]
+        if taxon := sw.classified([seq], index):
+            reads.update((sample, t) for t in sw.path(taxon))
+        for m in sw.minimizers(seq):
+            for t in sw.path(index[m]) if m in index else ():
+                kmers[sample, t] += 1
+                met[sample, t].add(m)
+    size = Counter(t for taxon in index.values() for t in sw.path(taxon))
+    found = {(r.sample_id, r.tax_id): tuple(r)[2:] for r in jobs.taxon_evidence(spark, folder).collect()}
+    assert found == {key: (reads[key], kmers[key], len(m), size[key[1]], len(m) / size[key[1]]) for key, m in met.items()}
+
+
+def test_classes_are_checked_by_where_reads_lie(spark, world, folder, index):
+    targets, taxa = sw.targets_of(world), dict(zip(world["genome_catalog"]["genome"], world["genome_catalog"]["tax_id"]))
+    expected = {}
+    for key, seq in sw.reads_of(world).items():
+        a, places = sw.classified([seq], index), sw.placements(seq, targets)
+        b = sw.lca([taxa[p[1].split("/")[1]] for p in places if p[0] == places[0][0]]) if places else 0
+        relation = ("kmer only" if not b else "aligned only" if not a else "same" if a == b
+                    else "deeper" if a in sw.path(b) else "shallower" if b in sw.path(a) else "conflict")
+        if a or b:
+            expected[key] = (a, b, places[0][0] if places else None, relation)
+    found = {(r.file, r.record_no): (r.kmer_tax_id, r.aligned_tax_id, r.mismatches, r.relation) for r in jobs.verify_classification(spark, folder).collect()}
+    assert found == expected and len({r[3] for r in expected.values()}) > 2
+
+
 def test_reads_lie_where_brute_force_finds_them(spark, folder, aligned):
     found = {(r.file, r.record_no): ((r.mismatches, r.target_file, r.target_record_no, r.start, r.strand), r.placements) for r in jobs.align_reads(spark, folder).collect()}
     assert found == aligned and {n for _, n in aligned.values()} > {1, 2}
