@@ -2,9 +2,23 @@
 
 from __future__ import annotations
 
+import argparse
+import ast
+import collections
+import datetime
+import decimal
+import email.message
+import inspect
+import json
+import logging
 import os
 import random
 import re
+import shutil
+import string
+import subprocess
+import typing
+import unittest.mock
 from collections import Counter
 
 import numpy as np
@@ -104,12 +118,50 @@ def test_random_strings_differ_from_words(spark):
     assert [(s.kind, s.start, s.end) for s in found[1].spans] == [("random", 4, 28)] and found[2].spans == []
 
 
+def test_ordinary_identifiers_are_not_taken_for_secrets(spark):
+    rng = random.Random(3)
+    modules = [argparse, ast, collections, email.message, inspect, logging, subprocess, typing, unittest.mock]
+    prose = [inspect.getdoc(value) or "" for module in modules for value in vars(module).values() if inspect.isclass(value) or inspect.isfunction(value)]
+    # Made-up secrets to learn from, in a known format.
+    docs = table(spark, *enumerate(prose + [f"token={rng.getrandbits(160):040x}" for _ in range(30)]))
+    ratios = secret_scan.train(secret_scan.labelled_strings(docs))
+    names = {f"{name}{joint}{part}" for module in (os, json, decimal, datetime, shutil) for name, value in vars(module).items() for part in dir(value) for joint in "_/-" if "__" not in part + name}
+    ordinary = sorted(n for n in names if re.fullmatch(r"[A-Za-z0-9/_-]{20,}", n))
+    ordinary += ["get_user_preferences_from_database", "src/main/java/org/apache/spark/sql"] + ["00000000-0000-0000-0000-00000000000" + str(i) for i in range(10)]
+    noise = ["".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(20, 40))) for _ in range(1000)]
+    found = by_id(secret_scan.find_secrets(table(spark, (1, " ".join(ordinary)), (2, " ".join(noise))), ratios))
+    count = lambda i: sum(s.kind == "random" for s in found[i].spans)
+    assert len(ordinary) > 1000 and count(1) < 0.01 * len(ordinary) and count(2) > 0.95 * len(noise)
+
+
 def test_license_names_and_notices(spark):
     docs = table(spark, (1, "Licensed under the Apache License, Version 2.0."), (2, "apache the license; CC-BY"), (3, None), (4, "MIT License MIT license"))
     found = {i: [(p.label, p.start) for p in r.places] for i, r in by_id(license_scan.find_notices(docs)).items()}
     assert found == {1: [("apache", 3), ("apache-2.0", 3)], 2: [("cc-by", 3)], 3: [], 4: [("mit", 0), ("mit", 2)]}
 
 
+def test_notices_are_found_wherever_their_key_phrase_stands(spark):
+    rng, notices = random.Random(2), license_scan.NAMES + license_scan.NOTICES
+    vocabulary = [w for n in notices for w in n.key.split()] + ["É", "KELVIN", "\u212aey", "x"]
+    texts = [None, "", " ", "the", "gnu " * 50]
+    for _ in range(80):  # made-up texts of whole, cut and mixed notices
+        parts = []
+        for _ in range(rng.randrange(12)):
+            words = rng.choice(notices).words.split()
+            parts += words[rng.choice([0, 0, 1]):] if rng.random() < 0.7 else rng.choices(vocabulary, k=9)
+        texts.append("".join(rng.choice([w, w.upper(), w.title()]) + rng.choice([" ", ", ", "\n"]) for w in parts))
+    found = by_id(license_scan.find_notices(table(spark, *enumerate(texts))))
+    lowered = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    labels = set()
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(lowered))
+        plain = [(start, no, n.label) for no, n in enumerate(notices) for start in range(len(words)) if words[start:start + len(n.key.split())] == n.key.split()]
+        assert [(p.start, p.label) for p in found[i].places] == [(start, label) for start, _, label in sorted(plain)]
+        assert found[i].n_words == len(words) and all(0 < p.share <= 1 for p in found[i].places)
+        labels |= {label for _, _, label in plain}
+    assert labels == {n.label for n in notices}
+
+
 def test_languages_with_unseen_words(spark):
     rows = [(i, "the house and the garden are nice", "en", None, None) for i in range(5)] + [(i, "das haus und der garten sind schön", "de", None, None) for i in range(5, 10)]
     model = language_id.train(spark.createDataFrame(rows, SCHEMA))
