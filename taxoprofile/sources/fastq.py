@@ -18,7 +18,8 @@ RECORD_KEY = ["file", "record_no"]
 
 
 def _cleaned(records: DataFrame) -> DataFrame:
-    return records.dropDuplicates(RECORD_KEY).select(
+    """Header, sequence and quality of each row, without the end of a Windows line."""
+    return records.select(
         "file",
         "record_no",
         drop_trailing_cr(F.col("header")).alias("header"),
@@ -39,7 +40,7 @@ def _failed_rule(header: Column, sequence: Column, quality: Column) -> Column:
 
 def validated(records: DataFrame) -> DataFrame:
     """Every record once, cleaned, with the first rule it breaks in ``reason``, null if none."""
-    c = _cleaned(records)
+    c = _cleaned(records.dropDuplicates(RECORD_KEY))
     return c.withColumn("reason", _failed_rule(F.col("header"), F.col("sequence"), F.col("quality")))
 
 
@@ -81,6 +82,22 @@ def quarantined_records(records: DataFrame) -> DataFrame:
     )
 
 
+def measured(records: DataFrame) -> DataFrame:
+    """Every record once: ``sample_id, file, record_no, header, seq_length, qual_length, reason``.
+
+    Bases and qualities are measured before copies are dropped, so they aren't shuffled.  Two files that
+    would share a sample id raise :class:`SampleIdCollision`.
+    """
+    naming = sample_id_from_name(F.col("file"))
+    check_unique_sample_ids(sample_files(records, naming).filter("sample_id is not null"))
+    length = lambda name: F.length(name).cast("bigint")
+    return _cleaned(records).select(
+        naming.alias("sample_id"), *RECORD_KEY, F.substring("header", 2, 1 << 30).alias("header"),
+        length("sequence").alias("seq_length"), length("quality").alias("qual_length"),
+        _failed_rule(F.col("header"), F.col("sequence"), F.col("quality")).alias("reason"),
+    ).dropDuplicates(RECORD_KEY)
+
+
 def sample_files(records: DataFrame, naming: Column) -> DataFrame:
     """One row per distinct file with its sample id (null when ``naming`` gives none)."""
     return records.select("file").distinct().select("file", naming.alias("sample_id"))

@@ -51,6 +51,7 @@ def test_read_qc_publishes_its_stages(spark, sf0001, tmp_path):
     matrix = stage_tables.read_kmer_matrix(spark, f"{out}/kmer_matrix")
     assert same(matrix.groupBy("sample_id", "k").agg(F.sum("kmer_count").alias("kmer_count")), curve.select("sample_id", "k", "kmer_count"))
     assert stage_tables.read_length_table(spark, f"{out}/lengths").count() == jobs.read_fastq(spark, sf0001).count()
+    assert same(spark.read.parquet(f"{out}/quarantine"), jobs.quarantined_records(spark, sf0001))
 
 
 def test_length_files_named_after_their_sample(spark, tmp_path):
