@@ -17,8 +17,8 @@ def read_qc(spark: SparkSession, folder: str, min_k: int = 20, step: int = 1, ou
     """
     records = cut_lineage(fastq.measured(Tables(spark, folder).fastq_records))
     lengths = qc.read_lengths(records.filter("reason is null and sample_id is not null").withColumnRenamed("seq_length", "length"))
-    hist = qc.length_histogram(lengths).cache()
-    curve = qc.kmer_gradient(qc.kmer_totals_from_histogram(hist, min_k, step))
+    hist = cut_lineage(qc.length_histogram(lengths))
+    curve = cut_lineage(qc.kmer_gradient(qc.kmer_totals_from_histogram(hist, min_k, step)))
     stages = {"quarantine": records.filter("reason is not null").select("file", "record_no", "reason", "seq_length", "qual_length"), "lengths": lengths, "histogram": hist, "curve": curve}
     if out_dir is not None:
         from ..sinks import stage

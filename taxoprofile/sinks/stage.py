@@ -55,14 +55,13 @@ def write_csv_by(df: DataFrame, path: str, keys: list[str], order: list[str], se
 
 
 def write_headed_text(df: DataFrame, path: str, keys: list[str], header: F.Column, line: F.Column, order: list[str]) -> None:
-    """Text files per partition whose first line is ``header`` (computed per partition)."""
-    heads = df.select(*keys, header.alias("value"), F.lit(0).alias("_o")).distinct()
-    body = df.select(*keys, line.alias("value"), F.lit(1).alias("_o"), *[F.col(c).alias(f"_k{i}") for i, c in enumerate(order)])
-    for i, c in enumerate(order):
-        heads = heads.withColumn(f"_k{i}", F.lit(None).cast(df.schema[c].dataType))
-    both = heads.unionByName(body)
-    sort = ["_o"] + [f"_k{i}" for i in range(len(order))]
-    (both.repartition(*keys).sortWithinPartitions(*keys, *sort).select(*keys, "value")
+    """Text files per partition whose first line is ``header``, which is the same for all rows of a partition.
+
+    Lines are built once rows are in place, so only the columns behind them are shuffled and sorted.
+    """
+    rows = df.dropDuplicates(keys).withColumn("_o", F.lit(0)).unionByName(df.withColumn("_o", F.lit(1)))
+    value = F.when(F.col("_o") == 0, header).otherwise(line).alias("value")
+    (rows.repartition(*keys).sortWithinPartitions(*keys, "_o", *order).select(*keys, value)
          .write.mode("overwrite").partitionBy(*keys).text(path))
 
 
@@ -77,11 +76,11 @@ def write_kmer_matrix(hist: DataFrame, path: str, min_k: int = 20, step: int = 1
     from ..operators.qc import K_RANGE_FLOOR
 
     hi = F.greatest(F.max("length").over(Window.partitionBy("sample_id")), F.lit(K_RANGE_FLOOR)) - 1
-    h = hist.withColumn("_ks", F.sequence(F.lit(min_k).cast("bigint"), hi.cast("bigint"), F.lit(step).cast("bigint")))
-    header = F.concat(F.lit("length,count,"), F.array_join(F.transform("_ks", lambda k: F.concat(F.lit("k_"), k.cast("string"))), ","))
-    values = F.transform("_ks", lambda k: (F.greatest(F.col("length") - k + 1, F.lit(0)) * F.col("count")).cast("string"))
+    ks = F.sequence(F.lit(min_k).cast("bigint"), F.col("_hi"), F.lit(step).cast("bigint"))
+    header = F.concat(F.lit("length,count,"), F.array_join(F.transform(ks, lambda k: F.concat(F.lit("k_"), k.cast("string"))), ","))
+    values = F.transform(ks, lambda k: (F.greatest(F.col("length") - k + 1, F.lit(0)) * F.col("count")).cast("string"))
     line = F.concat_ws(",", F.col("length").cast("string"), F.col("count").cast("string"), F.array_join(values, ","))
-    write_headed_text(h, path, ["sample_id"], header, line, ["length"])
+    write_headed_text(hist.withColumn("_hi", hi.cast("bigint")), path, ["sample_id"], header, line, ["length"])
 
 
 def write_standardized(summed: DataFrame, path: str) -> None:
