@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import broadcast_if_small
+from ..session import broadcast_if_small, cut_lineage
 from .lineage import dfs_positions
 
 UNCLASSIFIED = "unclassified"
@@ -17,7 +17,8 @@ def clade_report(classified: DataFrame, lineage: DataFrame) -> DataFrame:
     Reads are counted per (sample, taxon) first; only those counts are spread over the
     taxon's path, so the roll-up grows with the taxa hit, not with the reads.
     """
-    direct = classified.groupBy("sample_id", "tax_id").agg(F.count(F.lit(1)).alias("direct_reads"))
+    # Stored, as four steps below read these few rows and each would classify all reads again.
+    direct = cut_lineage(classified.groupBy("sample_id", "tax_id").agg(F.count(F.lit(1)).alias("direct_reads")))
     totals = direct.groupBy("sample_id").agg(F.sum("direct_reads").alias("_total"))
     lin = broadcast_if_small(lineage.select("tax_id", "path", "rank_code", "name"))
     placed = direct.filter(F.col("tax_id") > 0).join(lin.select("tax_id", "path"), "tax_id")
