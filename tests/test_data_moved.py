@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from taxoprofile.functions.minimizer import MinimizerParams
-from taxoprofile.operators import classify, kmers, report
+from taxoprofile.operators import align, classify, kmers, report
 from taxoprofile.sources.fastq import read_fastq
 
 LINEAGE = [(1, "R", "root", [1], 1), (7, "S", "seven", [1, 7], 2)]
@@ -56,3 +56,15 @@ def test_report_classifies_reads_once(spark):
     reads = spark.createDataFrame([("one", 7), ("one", 0), ("two", 7)], "sample_id string, tax_id bigint").mapInArrow(seen, "sample_id string, tax_id bigint")
     assert report.clade_report(reads, _lineage(spark)).count() == 5
     assert calls.value == 3
+
+
+def test_a_placed_read_gives_few_candidates_before_they_are_made_distinct(spark):
+    pick = random.Random(6)
+    genome = "".join(pick.choices("ACGT", k=3000))
+    turned = genome[500:600][::-1].translate(str.maketrans("ACGT", "TGCA"))
+    reads = spark.createDataFrame([("a", 1, genome[100:200]), ("a", 2, turned)], "file string, record_no bigint, sequence string")
+    fasta = spark.createDataFrame([("g", 1, genome)], "file string, record_no bigint, sequence string")
+    found = align.candidates(reads, fasta)
+    assert sorted(map(tuple, found.collect())) == [("a", 1, "g", 1, 100, "+"), ("a", 2, "g", 1, 500, "-")]
+    seeds = align.sequence_seeds(reads, ["record_no"])
+    assert seeds.filter("before < 0").count() == 2 and seeds.count() > 50
