@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from ..functions.minimizer import MinimizerParams, Segments, segments
 
 # Bases handed to NumPy at once; bounds the kernel's working memory per task.
-KERNEL_BASES = 1 << 21
+KERNEL_BASES = 1 << 19
 # Long sequences are cut into pieces of this many k-mer starts (overlapping by k - 1 bases)
-# so that a chromosome spreads over many rows and tasks.
-CHUNK_KMERS = 1 << 16
+# so that a chromosome spreads over many rows and tasks.  Arrow hands over thousands of rows at
+# once, so pieces are short; they are cut from longer ones, as each cut scans its text.
+CHUNK_KMERS, LONG_CHUNK = 1 << 10, 1 << 16
 
 RUNS = "array<struct<start:bigint,n:bigint,minimizer:bigint,new_group:boolean>>"
 
@@ -27,10 +28,16 @@ def chunk_sequences(df: DataFrame, k: int, chunk: int = CHUNK_KMERS, seq: str =
     Piece i holds bases ``[i*chunk, i*chunk + chunk + k - 1)``, so every k-mer lies in
     exactly one piece.  Sequences shorter than k give no pieces.
     """
+    if "_offset" not in df.columns:
+        df = _cut(df.withColumn("_offset", F.lit(0).cast("bigint")), k, LONG_CHUNK, seq)
+    return _cut(df, k, chunk, seq)
+
+
+def _cut(df: DataFrame, k: int, chunk: int, seq: str) -> DataFrame:
     n_kmers = F.length(seq) - k + 1
     pieces = F.when(n_kmers > 0, F.sequence(F.lit(0), ((n_kmers - 1) / chunk).cast("int"))).otherwise(F.array().cast("array<int>"))
     exploded = df.withColumn("_piece", F.explode(pieces))
-    return exploded.withColumn("_offset", (F.col("_piece") * chunk).cast("bigint")).withColumn(
+    return exploded.withColumn("_offset", F.col("_offset") + F.col("_piece") * chunk).withColumn(
         seq, F.substring(seq, F.col("_piece") * chunk + 1, chunk + k - 1)
     ).drop("_piece")
 

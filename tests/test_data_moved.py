@@ -68,3 +68,10 @@ def test_a_placed_read_gives_few_candidates_before_they_are_made_distinct(spark)
     assert sorted(map(tuple, found.collect())) == [("a", 1, "g", 1, 100, "+"), ("a", 2, "g", 1, 500, "-")]
     seeds = align.sequence_seeds(reads, ["record_no"])
     assert seeds.filter("before < 0").count() == 2 and seeds.count() > 50
+
+
+def test_sequences_reach_python_in_short_pieces(spark):
+    text = spark.createDataFrame([("g", "ACGTTGCA" * 20_000)], "file string, sequence string")
+    pieces = kmers.chunk_sequences(text, 30)
+    longest, bases = pieces.select(F.max(F.length("sequence")), F.sum(F.length("sequence") - 29)).first()
+    assert longest <= 2048 and bases == 160_000 - 29
