@@ -16,8 +16,9 @@ from ..functions.windows import classify_windows
 from ..session import broadcast_if_small
 from .ranks import rank_code
 
-# Windows classified per kernel call; a chunk needs this many + r - k k-mer taxa.
-WINDOW_CHUNK = 4096
+# Windows classified per kernel call; a chunk needs this many + r - k k-mer taxa.  Arrow hands
+# thousands of chunks over at once, so this bounds a Python worker's memory.
+WINDOW_CHUNK = 1024
 
 
 def read_distribution(hits: DataFrame, lineage: DataFrame, read_length: int, k: int) -> DataFrame:
@@ -45,26 +46,23 @@ def read_distribution(hits: DataFrame, lineage: DataFrame, read_length: int, k:
         .withColumn("_chunk", F.explode(F.when(c_hi >= c_lo, F.sequence(c_lo, c_hi)).otherwise(F.array().cast("array<bigint>"))))
     )
     chunks = runs.groupBy("file", "record_no", "tax_id", "length", "_chunk").agg(
-        F.collect_list(F.struct("start", "n", "hit", "path")).alias("_runs")
+        F.collect_list(F.struct("start", "n", F.coalesce("hit", F.lit(0)).alias("hit"))).alias("_runs"),
+        F.collect_set(F.when(F.col("path").isNotNull(), F.struct("hit", "path"))).alias("_paths"),
     )
     schema = "genome_tax_id bigint, mapped_tax_id bigint, windows bigint"
 
     def kernel(batches):
-        import numpy as np
-
         for batch in batches:
             out_g, out_t, out_n = [], [], []
             genome = batch.column("tax_id").to_pylist()
             length = batch.column("length").to_pylist()
             chunk = batch.column("_chunk").to_pylist()
-            for g, L, c, rs in zip(genome, length, chunk, batch.column("_runs").to_pylist()):
+            for g, L, c, runs, paths in zip(genome, length, chunk, batch.column("_runs"), batch.column("_paths")):
                 first = c * w
                 count = min(w, L - read_length + 1 - first)
-                starts = np.array([r["start"] for r in rs], dtype=np.int64)
-                ns = np.array([r["n"] for r in rs], dtype=np.int64)
-                taxa = [r["hit"] if r["hit"] is not None else 0 for r in rs]
-                ps = [r["path"] or [] for r in rs]
-                t, n = classify_windows(starts, ns, np.array(taxa, dtype=np.int64), ps, first, count, m)
+                starts, ns, taxa = (part.to_numpy(zero_copy_only=False) for part in runs.values.flatten())
+                path_of = {p["hit"]: p["path"] for p in paths.as_py()}
+                t, n = classify_windows(starts, ns, taxa, [path_of.get(x, []) for x in taxa.tolist()], first, count, m)
                 out_g.extend([g] * len(t))
                 out_t.extend(t.tolist())
                 out_n.extend(n.tolist())

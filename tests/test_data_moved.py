@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from taxoprofile.functions.minimizer import MinimizerParams
-from taxoprofile.operators import align, classify, kmers, report
+from taxoprofile.operators import abundance, align, classify, kmers, report
 from taxoprofile.sources.fastq import read_fastq
 
 LINEAGE = [(1, "R", "root", [1], 1), (7, "S", "seven", [1, 7], 2)]
@@ -75,3 +75,13 @@ def test_sequences_reach_python_in_short_pieces(spark):
     pieces = kmers.chunk_sequences(text, 30)
     longest, bases = pieces.select(F.max(F.length("sequence")), F.sum(F.length("sequence") - 29)).first()
     assert longest <= 2048 and bases == 160_000 - 29
+
+
+def test_read_model_gets_each_taxon_path_once_for_a_chunk(spark):
+    schema = "file string, record_no bigint, tax_id bigint, length bigint, start bigint, n bigint, hit bigint"
+    hits = spark.createDataFrame([("g", 1, 7, 100, 0, 40, 7), ("g", 1, 7, 100, 40, 31, 7)], schema)
+    model = abundance.read_distribution(hits, _lineage(spark), 50, 30)
+    plan = model._jdf.queryExecution().optimizedPlan().toString()
+    runs = next(line for line in plan.split("\n") if "collect_list" in line).split("collect_list")[1].split(" AS ")[0]
+    assert "path" not in runs
+    assert [tuple(row) for row in model.collect()] == [(7, 7, 51, 51)]
