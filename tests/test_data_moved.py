@@ -85,3 +85,13 @@ def test_read_model_gets_each_taxon_path_once_for_a_chunk(spark):
     runs = next(line for line in plan.split("\n") if "collect_list" in line).split("collect_list")[1].split(" AS ")[0]
     assert "path" not in runs
     assert [tuple(row) for row in model.collect()] == [(7, 7, 51, 51)]
+
+
+def test_reads_have_a_seed_in_every_stretch_that_may_match_and_no_more(spark):
+    pick = random.Random(8)
+    genome = "".join(pick.choices("ACGT", k=500))
+    rows = spark.createDataFrame([("a", 1, genome[40:100]), ("b", 1, "".join(pick.choices("ACGT", k=60)))], "file string, record_no bigint, sequence string")
+    seeds = align.sequence_seeds(spark.createDataFrame([("g", genome)], "file string, sequence string"), ["file"])
+    assert seeds.count() == 484
+    found = align.sequence_seeds(rows, ["file"], 4, 4, align.seed_marks(seeds)).orderBy("at").collect()
+    assert [(row.file, row.at) for row in found] == [("a", at) for at in range(0, 44, 4)], "seeds that the genome lacks aren't shuffled"
