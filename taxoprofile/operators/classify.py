@@ -24,19 +24,22 @@ READ_COLS = ["sample_id", "file", "record_no", "read_id", "length"]
 INDEX_BROADCAST_ROWS = 8_000_000
 
 
-def read_hits(reads: DataFrame, index: DataFrame, params: MinimizerParams, read_cols: Sequence[str] = READ_COLS) -> DataFrame:
+def read_hits(reads: DataFrame, index: DataFrame, params: MinimizerParams, read_cols: Sequence[str] = READ_COLS, once: bool = False) -> DataFrame:
     """Minimizer runs of every read with the index taxon of each run.
 
     Columns ``*read_cols, start, n, minimizer, new_group, tax_id``: ``tax_id`` is null for
     ambiguous runs and 0 for minimizers absent from the index.  A read shorter than k
-    keeps one run with ``n = 0``.
+    keeps one run with ``n = 0``.  With ``once``, rows equal in file and record are copies, of which one
+    counts; they are dropped where the runs are shuffled, so reads needn't be shuffled before.
     """
     idx = index.select("minimizer", F.col("tax_id").alias("_hit"))
     src = reads.withColumn("sequence", F.upper("sequence"))
     tax = F.when(F.col("minimizer").isNull(), F.lit(None).cast("bigint")).otherwise(F.coalesce("_hit", F.lit(0))).alias("tax_id")
     run = ["start", "n", "minimizer", "new_group"]
     if index.count() <= INDEX_BROADCAST_ROWS:
-        return minimizer_segments(src, params, read_cols, keep_empty=True, by=READ_KEY).join(F.broadcast(idx), "minimizer", "left").select(*read_cols, *run, tax)
+        return minimizer_segments(src, params, read_cols, keep_empty=True, by=READ_KEY, once=once).join(F.broadcast(idx), "minimizer", "left").select(*read_cols, *run, tax)
+    if once:
+        src, reads = src.dropDuplicates(READ_KEY), reads.dropDuplicates(READ_KEY)
     segs = minimizer_segments(src, params, READ_KEY, keep_empty=True)
     met = segs.join(idx, "minimizer", "left").select(*READ_KEY, *run, tax).repartition(*READ_KEY)
     return met.join(reads.select(*read_cols).distinct(), READ_KEY).select(*read_cols, *run, "tax_id")

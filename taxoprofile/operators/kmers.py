@@ -49,6 +49,7 @@ def minimizer_segments(
     seq: str = "sequence",
     keep_empty: bool = False,
     by: Sequence[str] = (),
+    once: bool = False,
 ) -> DataFrame:
     """Runs of equal minimizers of every row's ``seq``: ``*keep, start, n, minimizer, new_group``.
 
@@ -56,7 +57,8 @@ def minimizer_segments(
     minimizer differs from the previous unambiguous run of the row.  With ``keep_empty`` a
     row without k-mers yields one run with ``n = 0``.  A column ``_offset`` in ``df`` (from
     :func:`chunk_sequences`) is added to ``start``.  With ``by``, all runs of a row move there together,
-    as one value, and what follows per ``by`` needs no other shuffle.
+    as one value, and what follows per ``by`` needs no other shuffle.  With ``once``, rows equal in ``by``
+    are copies, of which one stays.
     """
     params.check()
 
@@ -84,7 +86,8 @@ def minimizer_segments(
     offset = F.col("_offset") if "_offset" in df.columns else F.lit(0).cast("bigint").alias("_offset")
     # Called non-deterministic so that filters on the runs don't compute them a second time.
     packed = df.select(*keep, offset, F.arrow_udf(kernel, RUNS).asNondeterministic()(F.col(seq)).alias("_runs"))
-    runs = (packed.repartition(*by) if by else packed).select(*keep, "_offset", F.inline("_runs"))
+    placed = packed.repartition(*by) if by else packed
+    runs = (placed.dropDuplicates([*by]) if once else placed).select(*keep, "_offset", F.inline("_runs"))
     return runs.select(*keep, (F.col("start") + F.col("_offset")).alias("start"), "n", "minimizer", "new_group")
 
 

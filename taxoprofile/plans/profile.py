@@ -49,7 +49,7 @@ def notes(status: DataFrame, files: DataFrame) -> DataFrame:
 
 def _report_and_counts(ref: Reference, reads: DataFrame, build: str):
     params, _ = ref.params_of(build)
-    hits = classify.read_hits(reads, ref.build_index(build), params)
+    hits = classify.read_hits(reads, ref.build_index(build), params, once=True)
     classified = classify.classify(hits, ref.lineage).cache()
     rep = report.clade_report(classified, ref.lineage).cache()
     counts = ranks.classified_read_counts(rep.withColumn("line_no", F.lit(0)))
@@ -71,7 +71,7 @@ def profile_samples(
     """
     ref = Reference(spark, folder)
     records = ref.t.fastq_records
-    reads = fastq.read_fastq(records)
+    reads = fastq.read_fastq(records, copies=True)
     files = fastq.sample_files(records, naming.sample_id_from_name(F.col("file")))
     hits, classified, rep, counts = _report_and_counts(ref, reads, build)
     if not continue_on_error:
@@ -116,7 +116,7 @@ def batch_run(
     sample_col = naming.sample_id_from_path(F.col("file"), root)
     files = fastq.sample_files(records, sample_col).filter(F.col("sample_id").isNotNull())
     naming.check_unique_sample_ids(files)
-    reads = fastq.read_fastq(records, sample_col, check_ids=False)
+    reads = fastq.read_fastq(records, sample_col, check_ids=False, copies=True)
     hits, classified, rep, counts = _report_and_counts(ref, reads, build)
     if not continue_on_error:
         _stop_on_failure(files, counts)

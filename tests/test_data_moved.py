@@ -95,3 +95,14 @@ def test_reads_have_a_seed_in_every_stretch_that_may_match_and_no_more(spark):
     assert seeds.count() == 484
     found = align.sequence_seeds(rows, ["file"], 4, 4, align.seed_marks(seeds)).orderBy("at").collect()
     assert [(row.file, row.at) for row in found] == [("a", at) for at in range(0, 44, 4)], "seeds that the genome lacks aren't shuffled"
+
+
+def test_copies_of_a_read_are_dropped_where_runs_and_placements_are_shuffled(spark):
+    records = _reads(spark)
+    twice, index, lineage = records.unionByName(records), _index(spark, records), _lineage(spark)
+    found = lambda reads, **how: sorted(map(tuple, classify.classify(classify.read_hits(reads, index, MinimizerParams(), **how), lineage).collect()))
+    once = classify.read_hits(read_fastq(twice, copies=True), index, MinimizerParams(), once=True)
+    assert found(read_fastq(twice, copies=True), once=True) == found(read_fastq(records))
+    assert classify.classify(once, lineage)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    fasta = records.filter("record_no < 5").select("file", "record_no", "sequence")
+    assert align.placements(read_fastq(twice, copies=True), fasta).count() == 5
