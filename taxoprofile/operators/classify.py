@@ -92,33 +92,38 @@ def winner(items: Column) -> Column:
     return _resolve(F.filter(scored, lambda x: x["score"] == best))
 
 
-def score_reads(hits: DataFrame, lineage: DataFrame, min_hit_groups: int = 2, read_cols: Sequence[str] = READ_COLS) -> DataFrame:
+def score_reads(hits: DataFrame, lineage: DataFrame, min_hit_groups: int = 2, read_cols: Sequence[str] = READ_COLS, runs: bool = False) -> DataFrame:
     """One row per read: ``read_cols``, ``items`` (tax_id, hits, path of each taxon hit), ``kmers`` that aren't ambiguous, and ``tax_id``.
 
     ``tax_id`` is the winner, 0 for a read with no hits or fewer than ``min_hit_groups`` groups of them.
     Rows equal in ``read_cols`` are scored together, so two mates or several builds can share a pass.
     ``hits`` should be partitioned by the read key, as those of ``read_hits`` are, so that neither aggregate shuffles.
+    With ``runs``, the array of that name has start, n and tax_id of each run of k-mers.
     """
     per_taxon = hits.groupBy(*read_cols, "tax_id").agg(
         F.sum("n").alias("hits"),
         F.sum((F.col("new_group") & (F.col("tax_id") > 0)).cast("int")).alias("groups"),
+        *([F.collect_list(F.when(F.col("n") > 0, F.struct("start", "n"))).alias("_at")] if runs else []),
     )
+    of_taxon = F.transform("_at", lambda run: F.struct(run["start"].alias("start"), run["n"].alias("n"), F.col("tax_id").alias("tax_id")))
     paths = broadcast_if_small(lineage.select("tax_id", "path"))
     with_paths = per_taxon.join(paths, "tax_id", "left")
     item = F.when(F.col("tax_id") > 0, F.struct("tax_id", F.col("hits").cast("bigint").alias("hits"), "path"))
     known = F.when(F.col("tax_id").isNotNull(), F.col("hits"))
     per_read = with_paths.groupBy(*read_cols).agg(
-        F.collect_list(item).alias("items"), F.sum("groups").alias("_groups"), F.coalesce(F.sum(known), F.lit(0)).cast("bigint").alias("kmers")
+        F.collect_list(item).alias("items"), F.sum("groups").alias("_groups"), F.coalesce(F.sum(known), F.lit(0)).cast("bigint").alias("kmers"),
+        *([F.flatten(F.collect_list(of_taxon)).alias("runs")] if runs else []),
     )
     classified = (F.size("items") > 0) & (F.col("_groups") >= min_hit_groups)
     return with_winner(per_read, "items", "_won").select(
-        *read_cols, "items", "kmers", F.when(classified, F.col("_won")).otherwise(F.lit(0)).cast("bigint").alias("tax_id"))
+        *read_cols, "items", "kmers", *(["runs"] if runs else []), F.when(classified, F.col("_won")).otherwise(F.lit(0)).cast("bigint").alias("tax_id"))
 
 
-def classify(hits: DataFrame, lineage: DataFrame, min_hit_groups: int = 2) -> DataFrame:
-    """``sample_id, file, record_no, read_id, status, tax_id, length`` for every read."""
+def classify(hits: DataFrame, lineage: DataFrame, min_hit_groups: int = 2, texts: bool = False) -> DataFrame:
+    """``sample_id, file, record_no, read_id, status, tax_id, length`` for every read; with ``texts``, also ``hits`` as :func:`hit_runs` has it."""
     status = F.when(F.col("tax_id") > 0, F.lit("C")).otherwise(F.lit("U"))
-    return score_reads(hits, lineage, min_hit_groups).select("sample_id", "file", "record_no", "read_id", status.alias("status"), "tax_id", "length")
+    text = [_run_text(F.col("runs")).alias("hits")] if texts else []
+    return score_reads(hits, lineage, min_hit_groups, runs=texts).select("sample_id", "file", "record_no", "read_id", status.alias("status"), "tax_id", "length", *text)
 
 
 def read_confidence(hits: DataFrame, lineage: DataFrame, threshold: float = 0.5, min_hit_groups: int = 2) -> DataFrame:
@@ -141,11 +146,10 @@ def read_confidence(hits: DataFrame, lineage: DataFrame, threshold: float = 0.5,
         F.coalesce(F.try_element_at(firm, F.lit(-1)), F.lit(0)).cast("bigint").alias("confident_tax_id"))
 
 
-def hit_runs(hits: DataFrame) -> DataFrame:
-    """Run-length text of each read's k-mer hits, e.g. ``'562:13 0:1 A:4'``; empty under k."""
-    token = F.when(F.col("tax_id").isNull(), F.lit("A")).otherwise(F.col("tax_id").cast("string"))
-    run = F.when(F.col("n") > 0, F.struct(F.col("start"), F.col("n"), token.alias("token")))
-    per_read = hits.groupBy(*READ_KEY, "sample_id").agg(F.array_sort(F.collect_list(run)).alias("_runs"))
+def _run_text(runs: Column) -> Column:
+    """Text of an array of runs ``start, n, tax_id``, in any order."""
+    token = lambda run: F.when(run["tax_id"].isNull(), F.lit("A")).otherwise(run["tax_id"].cast("string"))
+    tokens = F.array_sort(F.transform(runs, lambda run: F.struct(run["start"].alias("start"), run["n"].alias("n"), token(run).alias("token"))))
     empty = F.array().cast("array<struct<token:string,n:bigint>>")
 
     def merge(acc, x):
@@ -155,16 +159,19 @@ def hit_runs(hits: DataFrame) -> DataFrame:
         appended = F.concat(acc, F.array(F.struct(x["token"].alias("token"), x["n"].alias("n"))))
         return F.when(same, grown).otherwise(appended)
 
-    merged = F.aggregate(F.col("_runs"), empty, merge)
-    text = F.array_join(F.transform(merged, lambda r: F.concat(r["token"], F.lit(":"), r["n"].cast("string"))), " ")
-    return per_read.select("sample_id", "file", "record_no", text.alias("hits"))
+    return F.array_join(F.transform(F.aggregate(tokens, empty, merge), lambda r: F.concat(r["token"], F.lit(":"), r["n"].cast("string"))), " ")
 
 
-def read_table_text(classified: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per-read output lines: status, read id, taxon, length and hit runs, tab-separated."""
-    joined = classified.join(runs.select(*READ_KEY, "hits"), READ_KEY, "left")
-    line = F.concat_ws(
-        "\t", "status", "read_id", F.col("tax_id").cast("string"), F.col("length").cast("string"),
-        F.coalesce("hits", F.lit("")),
-    )
-    return joined.select("sample_id", "file", "record_no", line.alias("line"))
+def hit_runs(hits: DataFrame) -> DataFrame:
+    """Run-length text of each read's k-mer hits, e.g. ``'562:13 0:1 A:4'``; empty under k."""
+    per_read = hits.groupBy(*READ_KEY, "sample_id").agg(F.collect_list(F.when(F.col("n") > 0, F.struct("start", "n", "tax_id"))).alias("_runs"))
+    return per_read.select("sample_id", "file", "record_no", _run_text(F.col("_runs")).alias("hits"))
+
+
+def read_table_text(classified: DataFrame) -> DataFrame:
+    """Per-read output lines: status, read id, taxon, length and hit runs, tab-separated.
+
+    ``classified`` comes from :func:`classify` with ``texts``, so that reads are gone through once.
+    """
+    line = F.concat_ws("\t", "status", "read_id", F.col("tax_id").cast("string"), F.col("length").cast("string"), "hits")
+    return classified.select("sample_id", "file", "record_no", line.alias("line"))

@@ -47,13 +47,13 @@ def notes(status: DataFrame, files: DataFrame) -> DataFrame:
         F.current_timestamp().alias("noted_at"), F.col("sample_id").alias("sample"), "input", "stage", "rank", "status", "message")
 
 
-def _report_and_counts(ref: Reference, reads: DataFrame, build: str):
+def _report_and_counts(ref: Reference, reads: DataFrame, build: str, texts: bool = False):
     params, _ = ref.params_of(build)
     hits = classify.read_hits(reads, ref.build_index(build), params, once=True)
-    classified = classify.classify(hits, ref.lineage).cache()
+    classified = classify.classify(hits, ref.lineage, texts=texts).cache()
     rep = report.clade_report(classified, ref.lineage).cache()
     counts = ranks.classified_read_counts(rep.withColumn("line_no", F.lit(0)))
-    return hits, classified, rep, counts
+    return classified, rep, counts
 
 
 def profile_samples(
@@ -73,7 +73,7 @@ def profile_samples(
     records = ref.t.fastq_records
     reads = fastq.read_fastq(records, copies=True)
     files = fastq.sample_files(records, naming.sample_id_from_name(F.col("file")))
-    hits, classified, rep, counts = _report_and_counts(ref, reads, build)
+    classified, rep, counts = _report_and_counts(ref, reads, build)
     if not continue_on_error:
         _stop_on_failure(files, counts)
     proceed = counts.filter("proceed").select("sample_id")
@@ -117,7 +117,7 @@ def batch_run(
     files = fastq.sample_files(records, sample_col).filter(F.col("sample_id").isNotNull())
     naming.check_unique_sample_ids(files)
     reads = fastq.read_fastq(records, sample_col, check_ids=False, copies=True)
-    hits, classified, rep, counts = _report_and_counts(ref, reads, build)
+    classified, rep, counts = _report_and_counts(ref, reads, build, texts=True)
     if not continue_on_error:
         _stop_on_failure(files, counts)
     proceed = counts.filter("proceed").select("sample_id")
@@ -125,7 +125,7 @@ def batch_run(
     est = abundance.estimate_abundance(rep.join(proceed, "sample_id", "left_semi"), model, ref.lineage, ranks_, threshold).cache()
     status = run_status(files, counts, est, ranks_)
     return {
-        "reads": classify.read_table_text(classified, classify.hit_runs(hits)),
+        "reads": classify.read_table_text(classified),
         "report_text": report.report_text(rep, report.order_report(rep, ref.lineage), ref.lineage),
         "abundance": est,
         "status": status,

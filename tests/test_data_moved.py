@@ -106,3 +106,13 @@ def test_copies_of_a_read_are_dropped_where_runs_and_placements_are_shuffled(spa
     assert classify.classify(once, lineage)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     fasta = records.filter("record_no < 5").select("file", "record_no", "sequence")
     assert align.placements(read_fastq(twice, copies=True), fasta).count() == 5
+
+
+def test_lines_of_reads_are_made_in_the_pass_that_classifies_them(spark):
+    records = _reads(spark)
+    hits = classify.read_hits(read_fastq(records, copies=True), _index(spark, records), MinimizerParams(), once=True)
+    classified = classify.classify(hits, _lineage(spark), texts=True)
+    lines = classify.read_table_text(classified)
+    assert lines._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    texts = {row.record_no: row.hits for row in classify.hit_runs(hits).collect()}
+    assert {row.record_no: row.line.split("\t")[4] for row in lines.collect()} == texts and texts[0] == "7:31" and texts[39] == "0:31"
