@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from taxoprofile.functions.minimizer import MinimizerParams
-from taxoprofile.operators import abundance, align, classify, kmers, report
+from taxoprofile.operators import abundance, align, classify, evidence, kmers, qc, report
 from taxoprofile.sources.fastq import read_fastq
 
 LINEAGE = [(1, "R", "root", [1], 1), (7, "S", "seven", [1, 7], 2)]
@@ -116,3 +117,11 @@ def test_lines_of_reads_are_made_in_the_pass_that_classifies_them(spark):
     assert lines._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     texts = {row.record_no: row.hits for row in classify.hit_runs(hits).collect()}
     assert {row.record_no: row.line.split("\t")[4] for row in lines.collect()} == texts and texts[0] == "7:31" and texts[39] == "0:31"
+
+
+def test_places_of_a_read_are_brought_together_once(spark):
+    records = _reads(spark)
+    fasta = records.select(F.lit("g").alias("genome"), F.lit("s").alias("seq_id"), "file", "record_no", "sequence")
+    aligned = align.align_reads(read_fastq(records, copies=True), fasta, keep=["bases", "target_bases"])
+    assert aligned._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") == 1
+    assert aligned.filter("mismatches = 0 and placements = 1 and record_no = target_record_no").count() == 40
