@@ -125,3 +125,15 @@ def test_places_of_a_read_are_brought_together_once(spark):
     aligned = align.align_reads(read_fastq(records, copies=True), fasta, keep=["bases", "target_bases"])
     assert aligned._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") == 1
     assert aligned.filter("mismatches = 0 and placements = 1 and record_no = target_record_no").count() == 40
+
+
+def test_places_find_their_taxon_without_a_shuffle(spark):
+    records = _reads(spark)
+    library = records.select("file", "record_no", "sequence", F.lit(7).cast("bigint").alias("tax_id"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = evidence.aligned_taxa(read_fastq(records, copies=True), library, _lineage(spark))
+        assert "hashpartitioning(target_file" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.filter("aligned_tax_id = 7 and mismatches = 0").count() == 40
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
