@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import fields
 
 import numpy as np
@@ -61,36 +61,45 @@ def minimizer_segments(
     are copies, of which one stays.
     """
     params.check()
-
-    def run(offsets, data):
-        lo, hi = int(offsets[0]), int(offsets[-1])
-        seg = segments(offsets - lo, data[lo:hi], params, keep_empty)
-        if keep_empty:  # rows without k-mers come last
-            order = np.argsort(seg.row, kind="stable")
-            seg = Segments(*(getattr(seg, f.name)[order] for f in fields(seg)))
-        runs = pa.StructArray.from_arrays(
-            [pa.array(seg.start), pa.array(seg.count), pa.array(seg.minimizer, mask=seg.ambiguous), pa.array(seg.new_group)],
-            names=["start", "n", "minimizer", "new_group"])
-        ends = np.cumsum(np.bincount(seg.row, minlength=len(offsets) - 1))
-        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), runs)
-
-    def kernel(texts: pa.Array) -> pa.Array:
-        offsets, data = _string_parts(texts)
-        parts, begin = [], 0
-        while begin < len(texts):
-            end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + KERNEL_BASES, side="right")) - 1)
-            parts.append(run(offsets[begin:end + 1], data))
-            begin = end
-        return pa.concat_arrays(parts) if parts else run(np.zeros(1, dtype=np.int64), data)
+    carried = [*keep, "_offset"]
 
     offset = F.col("_offset") if "_offset" in df.columns else F.lit(0).cast("bigint").alias("_offset")
-    # Called non-deterministic so that filters on the runs don't compute them a second time.
-    packed = df.select(*keep, offset, F.arrow_udf(kernel, RUNS).asNondeterministic()(F.col(seq)).alias("_runs"))
+    source = df.select(*keep, offset, F.col(seq).alias("_text"))
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema if f.name != "_text"), f"_runs {RUNS}"])
+    packed = source.mapInArrow(lambda batches: packed_runs(batches, carried, params, keep_empty), schema)
     placed = packed.repartition(*by) if by else packed
     runs = (placed.dropDuplicates([*by]) if once else placed).select(*keep, "_offset", F.inline("_runs"))
     return runs.select(*keep, (F.col("start") + F.col("_offset")).alias("start"), "n", "minimizer", "new_group")
 
 
+def packed_runs(batches: Iterator[pa.RecordBatch], carried: Sequence[str], params: MinimizerParams, keep_empty: bool) -> Iterator[pa.RecordBatch]:
+    """Columns ``carried`` of every row and, in ``_runs``, the minimizer runs of its ``_text``.
+
+    Runs take many times the room of their bases, so a large batch leaves in parts of ``KERNEL_BASES``.
+    """
+    for batch in batches:
+        offsets, data = _string_parts(batch.column("_text"))
+        begin = 0
+        while begin < batch.num_rows:
+            end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + KERNEL_BASES, side="right")) - 1)
+            part = batch.slice(begin, end - begin)
+            yield pa.RecordBatch.from_arrays([*map(part.column, carried), _runs(offsets[begin:end + 1], data, params, keep_empty)], names=[*carried, "_runs"])
+            begin = end
+
+
+def _runs(offsets: np.ndarray, data: np.ndarray, params: MinimizerParams, keep_empty: bool) -> pa.Array:
+    lo, hi = int(offsets[0]), int(offsets[-1])
+    seg = segments(offsets - lo, data[lo:hi], params, keep_empty)
+    if keep_empty:  # rows without k-mers come last
+        order = np.argsort(seg.row, kind="stable")
+        seg = Segments(*(getattr(seg, f.name)[order] for f in fields(seg)))
+    runs = pa.StructArray.from_arrays(
+        [pa.array(seg.start), pa.array(seg.count), pa.array(seg.minimizer, mask=seg.ambiguous), pa.array(seg.new_group)],
+        names=["start", "n", "minimizer", "new_group"])
+    ends = np.cumsum(np.bincount(seg.row, minlength=len(offsets) - 1))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), runs)
+
+
 def _string_parts(arr):
     """``(offsets, data)`` of an Arrow string array as NumPy views (offsets as int64)."""
     wide = pa.types.is_large_string(arr.type)

@@ -137,3 +137,11 @@ def test_places_find_their_taxon_without_a_shuffle(spark):
         assert found.filter("aligned_tax_id = 7 and mismatches = 0").count() == 40
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_runs_of_a_large_batch_leave_python_in_parts():
+    pick = random.Random(9)
+    batch = pa.RecordBatch.from_pydict({"row": list(range(2000)), "_text": ["".join(pick.choices("ACGT", k=1000)) for _ in range(2000)]})
+    parts = list(kmers.packed_runs(iter([batch]), ["row"], MinimizerParams(), False))
+    assert [row for part in parts for row in part.column("row").to_pylist()] == list(range(2000))
+    assert max(part.num_rows for part in parts) * 1000 <= kmers.KERNEL_BASES
