@@ -145,3 +145,17 @@ def test_runs_of_a_large_batch_leave_python_in_parts():
     parts = list(kmers.packed_runs(iter([batch]), ["row"], MinimizerParams(), False))
     assert [row for part in parts for row in part.column("row").to_pylist()] == list(range(2000))
     assert max(part.num_rows for part in parts) * 1000 <= kmers.KERNEL_BASES
+
+
+def test_lengths_are_counted_without_moving_or_sorting_bases(spark):
+    records = _reads(spark)
+    hist = qc.length_histogram(qc.read_lengths(read_fastq(records.unionByName(records))))
+    plan = hist._jdf.queryExecution().executedPlan().toString()
+    assert "first(sequence" not in plan and "SortAggregate" not in plan
+    assert [(row["length"], row["count"]) for row in hist.collect()] == [(60, 40)]
+
+
+def test_kmer_yield_is_made_by_many_tasks(spark):
+    hist = spark.createDataFrame([("one", n, 1) for n in range(50, 90)], "sample_id string, length bigint, count bigint")
+    made = qc.kmer_yield(hist).groupBy(F.spark_partition_id()).count().collect()
+    assert len(made) > 4 and sum(row["count"] for row in made) == 40 * 181
