@@ -38,11 +38,15 @@ def read_hits(reads: DataFrame, index: DataFrame, params: MinimizerParams, read_
     run = ["start", "n", "minimizer", "new_group"]
     if index.count() <= INDEX_BROADCAST_ROWS:
         return minimizer_segments(src, params, read_cols, keep_empty=True, by=READ_KEY, once=once).join(F.broadcast(idx), "minimizer", "left").select(*read_cols, *run, tax)
-    if once:
-        src, reads = src.dropDuplicates(READ_KEY), reads.dropDuplicates(READ_KEY)
     segs = minimizer_segments(src, params, READ_KEY, keep_empty=True)
-    met = segs.join(idx, "minimizer", "left").select(*READ_KEY, *run, tax).repartition(*READ_KEY)
-    return met.join(reads.select(*read_cols).distinct(), READ_KEY).select(*read_cols, *run, "tax_id")
+    # The index has each minimizer once, so its share of a partition is small and the many runs needn't be sorted to meet it.
+    met = segs.join(idx.hint("shuffle_hash"), "minimizer", "left").select(*READ_KEY, *run, tax).repartition(*READ_KEY)
+    names = reads.select(*read_cols)
+    if once:  # copies have the same runs, which is cheaper to see than their bases are to move
+        met, names = met.dropDuplicates([*READ_KEY, "start"]), names.dropDuplicates(READ_KEY)
+    else:
+        names = names.distinct()
+    return met.join(names, READ_KEY).select(*read_cols, *run, "tax_id")
 
 
 def lookup_minimizers(hits: DataFrame) -> DataFrame:

@@ -159,3 +159,15 @@ def test_kmer_yield_is_made_by_many_tasks(spark):
     hist = spark.createDataFrame([("one", n, 1) for n in range(50, 90)], "sample_id string, length bigint, count bigint")
     made = qc.kmer_yield(hist).groupBy(F.spark_partition_id()).count().collect()
     assert len(made) > 4 and sum(row["count"] for row in made) == 40 * 181
+
+
+def test_copies_are_dropped_with_an_index_joined_by_shuffle(spark, monkeypatch):
+    records = _reads(spark)
+    index, lineage = _index(spark, records), _lineage(spark)
+    monkeypatch.setattr(classify, "INDEX_BROADCAST_ROWS", 0)
+    hits = classify.read_hits(read_fastq(records.unionByName(records), copies=True), index, MinimizerParams(), once=True)
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "first(sequence" not in plan and "ShuffledHashJoin" in plan
+    one = classify.read_hits(read_fastq(records), index, MinimizerParams())
+    found = lambda runs: sorted(map(tuple, classify.classify(runs, lineage).collect()))
+    assert hits.count() == one.count() and found(hits) == found(one)
