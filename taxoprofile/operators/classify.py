@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.minimizer import MinimizerParams
 from ..session import broadcast_if_small
-from .kmers import minimizer_segments, positions
+from .kmers import minimizer_segments, positions, slots_of
 
 READ_KEY = ["file", "record_no"]
 READ_COLS = ["sample_id", "file", "record_no", "read_id", "length"]
@@ -49,6 +49,47 @@ def read_hits(reads: DataFrame, index: DataFrame, params: MinimizerParams, read_
     return met.join(names, READ_KEY).select(*read_cols, *run, "tax_id")
 
 
+def taxon_hits(reads: DataFrame, index: DataFrame, params: MinimizerParams, read_cols: Sequence[str] = READ_COLS) -> DataFrame:
+    """Every read with those of its minimizer runs that hit the index: all that scoring needs.
+
+    Columns ``*read_cols, kmers, ambiguous, start, n, new_group, tax_id``, where ``kmers`` counts the read's k-mers that
+    aren't ambiguous and ``ambiguous`` has start and n of each run of those that are.  A read without hits keeps one row, of null ``tax_id``.  Rows equal in file and record are copies, of which one counts.
+    Minimizers stay behind once looked up, and what misses the index isn't moved to its read.
+    """
+    idx = index.select("minimizer", "tax_id")
+    small = index.count() <= INDEX_BROADCAST_ROWS
+    idx = F.broadcast(idx) if small else idx.hint("shuffle_hash")
+    # One number for a run's start, length and group, as each further column takes room in every row moved.
+    run = F.shiftleft("start", 32) + F.shiftleft("n", 1) + F.col("new_group").cast("bigint")
+    segs = minimizer_segments(reads.withColumn("sequence", F.upper("sequence")), params, READ_KEY, among=None if small else slots_of(index)).filter("minimizer is not null")
+    met = segs.select(*READ_KEY, "minimizer", run.alias("_run")).join(idx, "minimizer").select(*READ_KEY, "_run", "tax_id")
+    met = met.repartition(*READ_KEY).dropDuplicates([*READ_KEY, "_run"])
+    names = reads.select(*read_cols, _clear_kmers(F.col("sequence"), params.k).alias("kmers"), _ambiguous(F.col("sequence"), params.k).alias("ambiguous")).dropDuplicates(READ_KEY)
+    return names.join(met, READ_KEY, "left").select(
+        *read_cols, "kmers", "ambiguous", F.shiftright("_run", 32).alias("start"), F.shiftright("_run", 1).bitwiseAND(F.lit((1 << 31) - 1)).alias("n"),
+        (F.col("_run").bitwiseAND(F.lit(1)) == 1).alias("new_group"), "tax_id")
+
+
+def _clear_kmers(sequence: Column, k: int) -> Column:
+    """Number of k-mers of ``sequence`` without any character but A, C, G and T."""
+    return F.aggregate(F.split(F.upper(sequence), "[^ACGT]"), F.lit(0).cast("bigint"), lambda n, part: n + F.greatest(F.length(part) - k + 1, F.lit(0)))
+
+
+def _ambiguous(sequence: Column, k: int) -> Column:
+    """Start and n of each run of k-mers of ``sequence`` that hold any character but A, C, G and T."""
+    number = lambda n: F.lit(n).cast("bigint")
+    upto = lambda state, end: F.when(end > state["done"], F.array(F.struct(state["done"].alias("start"), (end - state["done"]).alias("n")))).otherwise(F.array().cast("array<struct<start:bigint,n:bigint>>"))
+
+    def step(state, part):
+        clear, at = F.length(part) >= k, state["at"]
+        return F.struct(
+            (at + F.length(part) + 1).alias("at"), F.when(clear, at + F.length(part) - k + 1).otherwise(state["done"]).alias("done"),
+            F.when(clear, F.concat(state["runs"], upto(state, at))).otherwise(state["runs"]).alias("runs"))
+
+    start = F.struct(number(0).alias("at"), number(0).alias("done"), F.array().cast("array<struct<start:bigint,n:bigint>>").alias("runs"))
+    return F.aggregate(F.split(F.upper(sequence), "[^ACGT]"), start, step, lambda state: F.concat(state["runs"], upto(state, F.length(sequence) - k + 1)))
+
+
 def lookup_minimizers(hits: DataFrame) -> DataFrame:
     """One row per read k-mer: ``sample_id, file, record_no, position, minimizer, tax_id``."""
     keep = ["sample_id", "file", "record_no", "tax_id"]
@@ -102,21 +143,28 @@ def score_reads(hits: DataFrame, lineage: DataFrame, min_hit_groups: int = 2, re
     ``tax_id`` is the winner, 0 for a read with no hits or fewer than ``min_hit_groups`` groups of them.
     Rows equal in ``read_cols`` are scored together, so two mates or several builds can share a pass.
     ``hits`` should be partitioned by the read key, as those of ``read_hits`` are, so that neither aggregate shuffles.
-    With ``runs``, the array of that name has start, n and tax_id of each run of k-mers.
+    With ``runs``, the array of that name has start, n and tax_id of each run of k-mers.  Hits of ``taxon_hits`` bring
+    ``kmers`` along; otherwise they are summed from the runs.
     """
+    counted = "kmers" in hits.columns
     per_taxon = hits.groupBy(*read_cols, "tax_id").agg(
         F.sum("n").alias("hits"),
         F.sum((F.col("new_group") & (F.col("tax_id") > 0)).cast("int")).alias("groups"),
+        *([F.max("kmers").alias("_kmers")] if counted else []),
+        *([F.first("ambiguous").alias("_ambiguous")] if counted and runs else []),
         *([F.collect_list(F.when(F.col("n") > 0, F.struct("start", "n"))).alias("_at")] if runs else []),
     )
     of_taxon = F.transform("_at", lambda run: F.struct(run["start"].alias("start"), run["n"].alias("n"), F.col("tax_id").alias("tax_id")))
     paths = broadcast_if_small(lineage.select("tax_id", "path"))
     with_paths = per_taxon.join(paths, "tax_id", "left")
     item = F.when(F.col("tax_id") > 0, F.struct("tax_id", F.col("hits").cast("bigint").alias("hits"), "path"))
-    known = F.when(F.col("tax_id").isNotNull(), F.col("hits"))
+    known = F.max("_kmers") if counted else F.sum(F.when(F.col("tax_id").isNotNull(), F.col("hits")))
+    all_runs = F.flatten(F.collect_list(of_taxon))
+    if counted:
+        all_runs = _with_misses(all_runs, F.first("_ambiguous"), F.max("_kmers"))
     per_read = with_paths.groupBy(*read_cols).agg(
-        F.collect_list(item).alias("items"), F.sum("groups").alias("_groups"), F.coalesce(F.sum(known), F.lit(0)).cast("bigint").alias("kmers"),
-        *([F.flatten(F.collect_list(of_taxon)).alias("runs")] if runs else []),
+        F.collect_list(item).alias("items"), F.sum("groups").alias("_groups"), F.coalesce(known, F.lit(0)).cast("bigint").alias("kmers"),
+        *([all_runs.alias("runs")] if runs else []),
     )
     classified = (F.size("items") > 0) & (F.col("_groups") >= min_hit_groups)
     return with_winner(per_read, "items", "_won").select(
@@ -150,6 +198,18 @@ def read_confidence(hits: DataFrame, lineage: DataFrame, threshold: float = 0.5,
         F.coalesce(F.try_element_at(firm, F.lit(-1)), F.lit(0)).cast("bigint").alias("confident_tax_id"))
 
 
+def _with_misses(found: Column, ambiguous: Column, kmers: Column) -> Column:
+    """All runs ``start, n, tax_id`` of a read from those that hit the index, in order: what lies between them missed it."""
+    number = lambda n, name: n.cast("bigint").alias(name)
+    run = lambda start, n, taxon: F.struct(number(start, "start"), number(n, "n"), number(taxon, "tax_id"))
+    total = F.aggregate(ambiguous, kmers, lambda n, part: n + part["n"])
+    known = F.array_sort(F.concat(found, F.transform(ambiguous, lambda x: run(x["start"], x["n"], F.lit(None))), F.array(run(total, F.lit(0), F.lit(0)))))
+    end = lambda before: F.coalesce(before["start"] + before["n"], F.lit(0))
+    pairs = F.arrays_zip(F.concat(F.array(run(F.lit(0), F.lit(0), F.lit(0))), known).alias("before"), known.alias("own"))
+    both = F.transform(F.filter(pairs, lambda x: x["own"].isNotNull()), lambda x: F.array(run(end(x["before"]), x["own"]["start"] - end(x["before"]), F.lit(0)), x["own"]))
+    return F.filter(F.flatten(both), lambda x: x["n"] > 0)
+
+
 def _run_text(runs: Column) -> Column:
     """Text of an array of runs ``start, n, tax_id``, in any order."""
     token = lambda run: F.when(run["tax_id"].isNull(), F.lit("A")).otherwise(run["tax_id"].cast("string"))
@@ -168,7 +228,10 @@ def _run_text(runs: Column) -> Column:
 
 def hit_runs(hits: DataFrame) -> DataFrame:
     """Run-length text of each read's k-mer hits, e.g. ``'562:13 0:1 A:4'``; empty under k."""
-    per_read = hits.groupBy(*READ_KEY, "sample_id").agg(F.collect_list(F.when(F.col("n") > 0, F.struct("start", "n", "tax_id"))).alias("_runs"))
+    runs = F.collect_list(F.when(F.col("n") > 0, F.struct("start", "n", "tax_id")))
+    if "kmers" in hits.columns:
+        runs = _with_misses(runs, F.first("ambiguous"), F.max("kmers"))
+    per_read = hits.groupBy(*READ_KEY, "sample_id").agg(runs.alias("_runs"))
     return per_read.select("sample_id", "file", "record_no", _run_text(F.col("_runs")).alias("hits"))
 
 

@@ -7,6 +7,7 @@ from dataclasses import fields
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,9 @@ KERNEL_BASES = 1 << 19
 # once, so pieces are short; they are cut from longer ones, as each cut scans its text.
 CHUNK_KMERS, LONG_CHUNK = 1 << 10, 1 << 16
 
+# Slots of a table that says which minimizers can be in an index: a prime, 16 MB as bits.
+SLOTS = 134_217_689
+
 RUNS = "array<struct<start:bigint,n:bigint,minimizer:bigint,new_group:boolean>>"
 
 
@@ -50,6 +54,7 @@ def minimizer_segments(
     keep_empty: bool = False,
     by: Sequence[str] = (),
     once: bool = False,
+    among: Broadcast | None = None,
 ) -> DataFrame:
     """Runs of equal minimizers of every row's ``seq``: ``*keep, start, n, minimizer, new_group``.
 
@@ -58,7 +63,7 @@ def minimizer_segments(
     row without k-mers yields one run with ``n = 0``.  A column ``_offset`` in ``df`` (from
     :func:`chunk_sequences`) is added to ``start``.  With ``by``, all runs of a row move there together,
     as one value, and what follows per ``by`` needs no other shuffle.  With ``once``, rows equal in ``by``
-    are copies, of which one stays.
+    are copies, of which one stays.  With ``among``, a table from :func:`slots_of`, only runs that it allows for leave Python.
     """
     params.check()
     carried = [*keep, "_offset"]
@@ -66,13 +71,26 @@ def minimizer_segments(
     offset = F.col("_offset") if "_offset" in df.columns else F.lit(0).cast("bigint").alias("_offset")
     source = df.select(*keep, offset, F.col(seq).alias("_text"))
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema if f.name != "_text"), f"_runs {RUNS}"])
-    packed = source.mapInArrow(lambda batches: packed_runs(batches, carried, params, keep_empty), schema)
+    packed = source.mapInArrow(lambda batches: packed_runs(batches, carried, params, keep_empty, among), schema)
     placed = packed.repartition(*by) if by else packed
     runs = (placed.dropDuplicates([*by]) if once else placed).select(*keep, "_offset", F.inline("_runs"))
     return runs.select(*keep, (F.col("start") + F.col("_offset")).alias("start"), "n", "minimizer", "new_group")
 
 
-def packed_runs(batches: Iterator[pa.RecordBatch], carried: Sequence[str], params: MinimizerParams, keep_empty: bool) -> Iterator[pa.RecordBatch]:
+def slots_of(index: DataFrame) -> Broadcast:
+    """Table of one bit per slot: whether any minimizer of ``index`` falls there.
+
+    Its size is fixed, so a very large index fills it and it rules out less, but never a minimizer that the index has.
+    """
+    slot = F.col("minimizer") % SLOTS
+    words = index.select(F.shiftright(slot, 6).cast("int").alias("word"), F.expr(f"shiftleft(1L, cast(minimizer % {SLOTS} % 64 as int))").alias("bit"))
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    table = np.zeros(SLOTS // 64 + 1, dtype=np.int64)
+    table[np.asarray(found["word"])] = np.asarray(found["bits"])
+    return index.sparkSession.sparkContext.broadcast(table)
+
+
+def packed_runs(batches: Iterator[pa.RecordBatch], carried: Sequence[str], params: MinimizerParams, keep_empty: bool, among: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
     """Columns ``carried`` of every row and, in ``_runs``, the minimizer runs of its ``_text``.
 
     Runs take many times the room of their bases, so a large batch leaves in parts of ``KERNEL_BASES``.
@@ -83,16 +101,20 @@ def packed_runs(batches: Iterator[pa.RecordBatch], carried: Sequence[str], param
         while begin < batch.num_rows:
             end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + KERNEL_BASES, side="right")) - 1)
             part = batch.slice(begin, end - begin)
-            yield pa.RecordBatch.from_arrays([*map(part.column, carried), _runs(offsets[begin:end + 1], data, params, keep_empty)], names=[*carried, "_runs"])
+            yield pa.RecordBatch.from_arrays([*map(part.column, carried), _runs(offsets[begin:end + 1], data, params, keep_empty, among)], names=[*carried, "_runs"])
             begin = end
 
 
-def _runs(offsets: np.ndarray, data: np.ndarray, params: MinimizerParams, keep_empty: bool) -> pa.Array:
+def _runs(offsets: np.ndarray, data: np.ndarray, params: MinimizerParams, keep_empty: bool, among: Broadcast | None) -> pa.Array:
     lo, hi = int(offsets[0]), int(offsets[-1])
     seg = segments(offsets - lo, data[lo:hi], params, keep_empty)
     if keep_empty:  # rows without k-mers come last
         order = np.argsort(seg.row, kind="stable")
         seg = Segments(*(getattr(seg, f.name)[order] for f in fields(seg)))
+    if among is not None:
+        slot = seg.minimizer % SLOTS
+        allowed = ~seg.ambiguous & ((among.value[slot >> 6] >> (slot & 63)) & 1 == 1)
+        seg = Segments(*(getattr(seg, f.name)[allowed] for f in fields(seg)))
     runs = pa.StructArray.from_arrays(
         [pa.array(seg.start), pa.array(seg.count), pa.array(seg.minimizer, mask=seg.ambiguous), pa.array(seg.new_group)],
         names=["start", "n", "minimizer", "new_group"])

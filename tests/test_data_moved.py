@@ -171,3 +171,31 @@ def test_copies_are_dropped_with_an_index_joined_by_shuffle(spark, monkeypatch):
     one = classify.read_hits(read_fastq(records), index, MinimizerParams())
     found = lambda runs: sorted(map(tuple, classify.classify(runs, lineage).collect()))
     assert hits.count() == one.count() and found(hits) == found(one)
+
+
+def test_scoring_needs_only_the_runs_that_hit_the_index(spark, monkeypatch):
+    pick = random.Random(8)
+    records = _reads(spark)
+    bases = lambda letters, k: "".join(pick.choices(letters, k=k))
+    first = records.filter("record_no = 3").first()["sequence"]
+    odd = [first[:40] + "N" + first[:45], "N" * 35, "ACGT", "NN" + first + "RN", first.lower() + bases("ACGT", 50), bases("ACGTN", 70), first[:30]]
+    extra = spark.createDataFrame([("/x/a_one.fq", 100 + i, f"@o{i}", s, "I" * len(s)) for i, s in enumerate(odd)], records.schema)
+    reads = read_fastq(records.union(extra), copies=True)
+    index, lineage = _index(spark, records), _lineage(spark)
+    rows = lambda df: sorted(map(str, df.collect()))
+    whole = classify.read_hits(reads, index, MinimizerParams())
+    for limit in (classify.INDEX_BROADCAST_ROWS, 0):
+        monkeypatch.setattr(classify, "INDEX_BROADCAST_ROWS", limit)
+        found = classify.taxon_hits(reads.union(reads.filter("record_no % 3 = 0")), index, MinimizerParams())
+        assert found.filter("tax_id = 0").isEmpty() and found.filter("tax_id is null").count() < 20
+        assert rows(classify.classify(found, lineage, texts=True)) == rows(classify.classify(whole, lineage, texts=True))
+        assert rows(classify.hit_runs(found)) == rows(classify.hit_runs(whole))
+        assert rows(classify.read_confidence(found, lineage)) == rows(classify.read_confidence(whole, lineage))
+
+
+def test_only_minimizers_that_the_index_can_have_leave_python(spark):
+    records = _reads(spark)
+    index = _index(spark, records)
+    runs = kmers.minimizer_segments(records, MinimizerParams(), ["record_no"])
+    few = kmers.minimizer_segments(records, MinimizerParams(), ["record_no"], among=kmers.slots_of(index))
+    assert sorted(few.collect()) == sorted(runs.join(index.select("minimizer"), "minimizer", "left_semi").select(few.columns).collect())
