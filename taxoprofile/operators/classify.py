@@ -1,8 +1,7 @@
 """Per-read classification against a minimizer index, and the per-read output text.
 
-All runs of a read are shuffled by ``(file, record_no)`` as one value: with a broadcast index,
-every per-read aggregate that follows runs without another shuffle.  With a larger one only the
-runs' bare numbers move, to the index and back.
+Scoring needs only the runs of a read that hit the index, so :func:`taxon_hits` moves no others to their
+read.  :func:`read_hits` gives all runs with their minimizers, for those who look at each k-mer.
 """
 
 from __future__ import annotations
@@ -189,7 +188,7 @@ def read_confidence(hits: DataFrame, lineage: DataFrame, threshold: float = 0.5,
     clade = lambda taxon: total(lambda item: F.array_contains(item["path"], taxon))
     under = F.get(F.filter("items", lambda item: F.array_contains(item["path"], F.col("tax_id"))), F.lit(0))["path"]
     # The path down to the winner, as any taxon hit below it has it.
-    with_path = score_reads(hits, lineage, min_hit_groups).withColumn("_path", F.when(F.col("tax_id") > 0, F.slice(under, F.lit(1), F.array_position(under, F.col("tax_id")).cast("int"))))
+    with_path = score_reads(hits, lineage, min_hit_groups, ["sample_id", *READ_KEY]).withColumn("_path", F.when(F.col("tax_id") > 0, F.slice(under, F.lit(1), F.array_position(under, F.col("tax_id")).cast("int"))))
     share = lambda n: F.when(F.col("tax_id") > 0, n / F.col("kmers")).otherwise(F.lit(0.0))
     firm = F.filter("_path", lambda taxon: clade(taxon) >= threshold * F.col("kmers"))
     return with_path.select(

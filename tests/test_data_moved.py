@@ -190,7 +190,8 @@ def test_scoring_needs_only_the_runs_that_hit_the_index(spark, monkeypatch):
         assert found.filter("tax_id = 0").isEmpty() and found.filter("tax_id is null").count() < 20
         assert rows(classify.classify(found, lineage, texts=True)) == rows(classify.classify(whole, lineage, texts=True))
         assert rows(classify.hit_runs(found)) == rows(classify.hit_runs(whole))
-        assert rows(classify.read_confidence(found, lineage)) == rows(classify.read_confidence(whole, lineage))
+        unnamed = classify.taxon_hits(reads, index, MinimizerParams(), evidence.READ)
+        assert rows(classify.read_confidence(unnamed, lineage)) == rows(classify.read_confidence(whole, lineage))
 
 
 def test_only_minimizers_that_the_index_can_have_leave_python(spark):
