@@ -49,7 +49,7 @@ def notes(status: DataFrame, files: DataFrame) -> DataFrame:
 
 def _report_and_counts(ref: Reference, reads: DataFrame, build: str, texts: bool = False):
     params, _ = ref.params_of(build)
-    hits = classify.read_hits(reads, ref.build_index(build), params, once=True)
+    hits = classify.taxon_hits(reads, ref.build_index(build), params)
     classified = classify.classify(hits, ref.lineage, texts=texts).cache()
     rep = report.clade_report(classified, ref.lineage).cache()
     counts = ranks.classified_read_counts(rep.withColumn("line_no", F.lit(0)))
